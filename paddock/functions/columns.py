@@ -80,3 +80,8 @@ def fold_accents(text: pd.Series) -> pd.Series:
     marks removed, so 'Valé' and 'VALE' fold to the same key. Spark has no
     Unicode normalisation function, so this runs as an Arrow-batched UDF."""
     return text.map(_fold, na_action="ignore")
+
+
+def race_day(text: Column) -> Column:
+    """'yyyy-MM-dd' date text as a DATE (NULL for other text)."""
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date")
