@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Wall-clock pattern of a race start built from the date and time texts.
 RACE_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
@@ -74,7 +75,7 @@ def _fold(value: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_accents(text: pd.Series) -> pd.Series:
     """Lower-case text after Unicode compatibility decomposition with combining
     marks removed, so 'Valé' and 'VALE' fold to the same key. Spark has no
