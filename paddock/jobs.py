@@ -303,3 +303,51 @@ def preview_results(spark, tables_dir, n: int = 5):
 def read_results_partition(spark, tables_dir, race_id: int = 7):
     processed = _processed(spark, tables_dir, ("results",))
     return explore.read_results_partition(spark, ingest.processed_path(processed, "results"), race_id)
+
+
+# --- streaming jobs run over the snapshot until it is consumed ---------------
+
+def _run_stream(start) -> None:
+    query = start()
+    query.awaitTermination()
+
+
+def stream_live_positions(spark, tables_dir):
+    from paddock.streaming import jobs as streams
+
+    out, cp = fresh_folder(spark, "live_positions"), fresh_folder(spark, "checkpoint")
+    _run_stream(lambda: streams.live_positions(spark, streams.table_glob(tables_dir, "lap_times"), out, cp))
+    return files.read_parquet(spark, out)
+
+
+def stream_fastest_lap(spark, tables_dir):
+    from paddock.streaming import jobs as streams
+
+    out, cp = fresh_folder(spark, "fastest_lap"), fresh_folder(spark, "checkpoint")
+    _run_stream(lambda: streams.fastest_lap(spark, streams.table_glob(tables_dir, "lap_times"), out, cp))
+    return files.read_parquet(spark, out)
+
+
+def stream_pit_stop_counts(spark, tables_dir):
+    from paddock.streaming import jobs as streams
+
+    out, cp = fresh_folder(spark, "pit_stop_counts"), fresh_folder(spark, "checkpoint")
+    _run_stream(lambda: streams.pit_stop_counts(spark, streams.table_glob(tables_dir, "pit_stops"), out, cp))
+    return files.read_parquet(spark, out)
+
+
+def stream_dedupe_results(spark, tables_dir):
+    from paddock.streaming import jobs as streams
+
+    out, cp = fresh_folder(spark, "results_once"), fresh_folder(spark, "checkpoint")
+    _run_stream(lambda: streams.dedupe_results(spark, streams.table_glob(tables_dir, "results"), out, cp))
+    return files.read_parquet(spark, out)
+
+
+def stream_driver_standings(spark, tables_dir):
+    from paddock.streaming import jobs as streams
+
+    dims = {n: ingest.shape(n, raw_table(spark, tables_dir, n)) for n in ("races", "circuits", "drivers", "constructors")}
+    out, cp = fresh_folder(spark, "driver_standings"), fresh_folder(spark, "checkpoint")
+    _run_stream(lambda: streams.driver_standings(spark, streams.table_glob(tables_dir, "results"), dims, out, cp))
+    return files.read_parquet(spark, out)
