@@ -351,3 +351,37 @@ def stream_driver_standings(spark, tables_dir):
     out, cp = fresh_folder(spark, "driver_standings"), fresh_folder(spark, "checkpoint")
     _run_stream(lambda: streams.driver_standings(spark, streams.table_glob(tables_dir, "results"), dims, out, cp))
     return files.read_parquet(spark, out)
+
+
+# --- ratings and learned models ----------------------------------------------
+
+def driver_beat_rank(spark, tables_dir):
+    from paddock.plans import ratings
+
+    return ratings.driver_beat_rank(*_t(spark, tables_dir, "results"))
+
+
+def _with_report(predictions: DataFrame, report: DataFrame, spark, purpose: str) -> DataFrame:
+    """Store the evaluation report next to the run and return the predictions."""
+    files.write_table(report, fresh_folder(spark, purpose))
+    return predictions
+
+
+def predict_finish_position(spark, tables_dir):
+    from paddock.plans import models
+
+    preds, report = models.predict_finish_position(*_t(spark, tables_dir, "results", "races", "qualifying"))
+    return _with_report(preds, report, spark, "finish_position_report")
+
+
+def predict_retirement(spark, tables_dir):
+    from paddock.plans import models
+
+    preds, report = models.predict_retirement(*_t(spark, tables_dir, "results", "races", "qualifying"))
+    return _with_report(preds, report, spark, "retirement_report")
+
+
+def driver_pace_clusters(spark, tables_dir):
+    from paddock.plans import models
+
+    return models.driver_pace_clusters(*_t(spark, tables_dir, "lap_times", "pit_stops"))
