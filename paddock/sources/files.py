@@ -14,8 +14,15 @@ from pyspark.sql import types as T
 Schema = T.StructType | str
 
 # Reader options that keep text byte for byte: no trimming of leading or
-# trailing blanks, backslash escapes for embedded quotes.
-_CSV_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# trailing blanks, backslash escapes for embedded quotes, and only an unquoted
+# empty field read as NULL. Spark's default null marker is the empty string,
+# which would also turn a quoted empty field ("") into NULL; a NUL character
+# as the marker keeps "" as empty text.
+_CSV_TEXT = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
+}
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, header: bool = True) -> DataFrame:
