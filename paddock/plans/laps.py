@@ -14,14 +14,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import lap_time_ms
-from paddock.operators.frames import one_per_key
 
 LAP_KEY = ("race_id", "driver_id", "lap")
 
 
 def distinct_laps(lap_times: DataFrame) -> DataFrame:
-    """One row per (race_id, driver_id, lap)."""
-    return one_per_key(lap_times, *LAP_KEY)
+    """One row per (race_id, driver_id, lap).
+
+    Rows are hash-partitioned by (race_id, driver_id) before the copies are
+    dropped. That one shuffle also satisfies every later per-driver window or
+    aggregate, which would otherwise shuffle the lap table a second time, and
+    it spreads the endurance race over its many drivers."""
+    return lap_times.repartition("race_id", "driver_id").dropDuplicates(list(LAP_KEY))
 
 
 def cumulative_laps(lap_times: DataFrame) -> DataFrame:
