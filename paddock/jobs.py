@@ -28,13 +28,19 @@ def _processed(spark: SparkSession, tables_dir: str, names=PRESENTATION_INPUTS)
 
 
 def _presentation(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
-    processed = _processed(spark, tables_dir)
+    """Store race_results built from the snapshot's five tables in their
+    processed form. The processed shapes are applied inside the same plan, so
+    only race_results itself is written."""
+    shaped = {n: ingest.shape(n, raw_table(spark, tables_dir, n)) for n in PRESENTATION_INPUTS}
+    table = presentation.race_results(
+        shaped["results"], shaped["races"], shaped["circuits"], shaped["drivers"], shaped["constructors"]
+    )
     root = fresh_folder(spark, "presentation")
-    return presentation.build_race_results(spark, processed, root), root
+    return presentation.store_race_results(spark, table, root), root
 
 
 def build_race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Processed layer from the snapshot, then the stored race_results table."""
+    """The stored presentation race_results table built from the snapshot."""
     return _presentation(spark, tables_dir)[0]
 
 
