@@ -391,7 +391,3 @@ def driver_pace_clusters(spark, tables_dir):
     from paddock.plans import models
 
     return models.driver_pace_clusters(*_t(spark, tables_dir, "lap_times", "pit_stops"))
-
-
-def safety_car_periods(spark, tables_dir):
-    return laps.safety_car_periods(*_t(spark, tables_dir, "lap_times"))

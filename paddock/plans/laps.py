@@ -220,35 +220,3 @@ def approx_lap_time_quantiles(lap_times: DataFrame, accuracy: int = 10000) -> Da
         F.col("q")[1].cast("double").alias("p90_ms"),
         F.col("q")[2].cast("double").alias("p99_ms"),
     )
-
-
-def safety_car_periods(lap_times: DataFrame, factor: float = 1.25) -> DataFrame:
-    """Neutralised phases of each race: runs of consecutive laps (after lap 1)
-    on which the field's median lap time exceeds `factor` times the race's
-    median lap (lap 1 excluded). A slow lap for one driver is an incident; a
-    slow lap for the whole field is a safety car or a stoppage.
-
-    Medians are partial aggregates per (race, lap) and per race; the islands
-    are found with a window over one race's per-lap rows (at most a few hundred)."""
-    laps = distinct_laps(lap_times.where(F.col("milliseconds").isNotNull()))
-    per_lap = laps.groupBy("race_id", "lap").agg(F.median("milliseconds").alias("lap_median_ms"))
-    per_race = laps.where(F.col("lap") != 1).groupBy("race_id").agg(
-        F.median("milliseconds").alias("race_median_ms")
-    )
-    slow = (
-        per_lap.join(per_race, "race_id")
-        .withColumn("ratio", F.col("lap_median_ms") / F.col("race_median_ms"))
-        .where((F.col("lap") > 1) & (F.col("ratio") > factor))
-    )
-    island = F.col("lap") - F.row_number().over(Window.partitionBy("race_id").orderBy("lap"))
-    periods = slow.withColumn("island", island).groupBy("race_id", "island").agg(
-        F.min("lap").alias("first_lap"),
-        F.max("lap").alias("last_lap"),
-        F.count(F.lit(1)).alias("laps"),
-        F.max("ratio").alias("peak_ratio"),
-    )
-    return periods.select(
-        "race_id",
-        F.row_number().over(Window.partitionBy("race_id").orderBy("first_lap")).alias("period"),
-        "first_lap", "last_lap", "laps", "peak_ratio",
-    )
