@@ -20,16 +20,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh scratch folder is taken and recorded in the session; on a cluster a
     missing setting is an error rather than a silent machine-local folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a shared folder before running jobs on a cluster"
             )
         root = tempfile.mkdtemp(prefix="paddock-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
