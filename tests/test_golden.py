@@ -213,3 +213,15 @@ def test_refresh_all_is_repeatable(spark, layers):
         spark, layers["raw"], f"{layers['processed']}2", f"{layers['presentation']}2", "golden").collect()}
     assert first == again
     assert first["race_results"] == 12 and first["driver_standings"] == 8 and first["constructor_standings"] == 4
+
+
+def test_refresh_all_resumes_from_a_step(spark, layers):
+    processed, pres = f"{layers['processed']}3", f"{layers['presentation']}3"
+    full = {r["table_name"]: r["rows_written"] for r in presentation.refresh_all(
+        spark, layers["raw"], processed, pres, "golden").collect()}
+    resumed = {r["table_name"]: r["rows_written"] for r in presentation.refresh_all(
+        spark, layers["raw"], processed, pres, "golden", start_at="race_results").collect()}
+    assert resumed == full
+    got = presentation.driver_standings(presentation.read_race_results(spark, pres), 2020)
+    assert sorted(map(tuple, got.collect()), key=lambda t: (t[6], t[1] or "")) == \
+        sorted(EXPECTED_DRIVERS_2020, key=lambda t: (t[6], t[1] or ""))
