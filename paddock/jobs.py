@@ -391,3 +391,7 @@ def driver_pace_clusters(spark, tables_dir):
     from paddock.plans import models
 
     return models.driver_pace_clusters(*_t(spark, tables_dir, "lap_times", "pit_stops"))
+
+
+def pit_stop_position_cost(spark, tables_dir):
+    return pits.pit_stop_position_cost(*_t(spark, tables_dir, "pit_stops", "lap_times"))

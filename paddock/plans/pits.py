@@ -50,3 +50,29 @@ def pit_duration_to_ms(pit_stops: DataFrame) -> DataFrame:
         "race_id", "driver_id", "stop", parsed.alias("duration_ms"), "milliseconds",
         (parsed == F.col("milliseconds")).alias("agrees"),
     )
+
+
+def pit_stop_position_cost(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """Places each stop cost: the recorded position on the lap after the stop
+    minus the one on the lap before it (NULL when either lap or its position is
+    missing), beside the stop's duration in milliseconds.
+
+    The stops (a small table) meet the lap table through two equi-joins on
+    (race_id, driver_id, lap), so only the two neighbouring laps of each stop
+    are looked up; no per-driver lap list is expanded."""
+    stops = one_per_key(pit_stops, *STOP_KEY).select("race_id", "driver_id", "stop", "lap", "milliseconds")
+    laps = lap_times.where(F.col("position").isNotNull()).select("race_id", "driver_id", "lap", "position") \
+        .dropDuplicates(["race_id", "driver_id", "lap"])
+    before = laps.select("race_id", "driver_id", (F.col("lap") + 1).alias("lap"),
+                         F.col("position").alias("position_before"))
+    after = laps.select("race_id", "driver_id", (F.col("lap") - 1).alias("lap"),
+                        F.col("position").alias("position_after"))
+    key = ["race_id", "driver_id", "lap"]
+    return (
+        stops.join(before, key, "left")
+        .join(after, key, "left")
+        .select(
+            "race_id", "driver_id", "stop", "lap", "milliseconds", "position_before", "position_after",
+            (F.col("position_after") - F.col("position_before")).alias("places_lost"),
+        )
+    )
