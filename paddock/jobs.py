@@ -395,3 +395,7 @@ def driver_pace_clusters(spark, tables_dir):
 
 def pit_stop_position_cost(spark, tables_dir):
     return pits.pit_stop_position_cost(*_t(spark, tables_dir, "pit_stops", "lap_times"))
+
+
+def constructor_points_share(spark, tables_dir):
+    return seasons.constructor_points_share(*_t(spark, tables_dir, "results", "races"))

@@ -306,3 +306,18 @@ def approx_distinct_drivers(results: DataFrame, lap_times: DataFrame, races: Dat
     return entered.join(timed, "year", "left").select(
         "year", "drivers_est", F.coalesce("timed_est", F.lit(0.0)).alias("timed_est")
     )
+
+
+def constructor_points_share(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Each team's points and share of all points scored in its season (by
+    constructor id, results counted once; NULL share for a pointless season).
+    The season total is a window sum over already aggregated team rows."""
+    teams = season_results(results, races).groupBy("year", "constructor_id").agg(
+        F.sum("points").alias("points")
+    )
+    season_total = F.sum("points").over(Window.partitionBy("year"))
+    return teams.select(
+        "year", "constructor_id", "points", season_total.alias("season_points"),
+    ).withColumn(
+        "share", F.when(F.col("season_points") != 0, F.col("points") / F.col("season_points"))
+    )
