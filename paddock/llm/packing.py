@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.frames import stored
-from paddock.llm.tokens import BatchEncoder
+from paddock.llm.tokens import encoder, slices
 
 #: A sequence filled to this share is closed where it was packed.
 NEARLY_FULL = 0.98
@@ -86,9 +86,9 @@ def pack_documents(
     """
 
     def pack_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, next_id = BatchEncoder(tokenizer), TaskContext.get().partitionId() << 36
-        for batch in batches:
-            ids, at = encoder.encode(batch.column(1).to_pylist())
+        next_id = TaskContext.get().partitionId() << 36
+        for batch in (whole.slice(lo, hi - lo) for whole in batches for lo, hi in slices(whole.column(1))):
+            ids, at = encoder(tokenizer).encode(batch.column(1).to_pylist())
             ids, at = np.insert(ids, at[1:], end_id).astype("<u4").tobytes(), at + np.arange(len(at))
             doc, piece, start, lengths = _cut(at, size)
             bins = best_fit(lengths, size)

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.tokens import BatchEncoder
+from paddock.llm.tokens import encoder, slices
 
 BLOCK = 128
 #: Share of a block's offsets that its bit width must hold.
@@ -94,14 +94,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = BatchEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        part, start = TaskContext.get().partitionId(), 0
         schema = pa.schema(
             [("part", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
              ("lengths", pa.list_(pa.int64())), ("payload", pa.binary())]
         )
-        for batch in batches:
+        for batch in (whole.slice(lo, hi - lo) for whole in batches for lo, hi in slices(whole.column(1))):
             doc_ids = batch.column(0)
-            ids, at = encoder.encode(batch.column(1).to_pylist())
+            ids, at = encoder(tokenizer).encode(batch.column(1).to_pylist())
             ids, at = np.insert(ids, at[1:], end_id), at + np.arange(len(at))
             lo = 0
             while lo < len(doc_ids):

@@ -9,14 +9,19 @@ tokenizer starts a new word; the ids are those of encoding the whole text.
 from __future__ import annotations
 
 import gc
+from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Distinct words whose ids a task remembers between batches (about 150 bytes each).
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words whose ids a Python worker remembers (about 200 bytes each).
+REMEMBERED_WORDS = 600_000
+#: Bytes of text that are encoded at a time, but for a longer single text.
+TEXT_BYTES = 6_000_000
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
@@ -35,8 +40,24 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     return at[visible & ~blank_before & ~blank_after]
 
 
+@cache
+def encoder(path: str) -> BatchEncoder:
+    """The encoder of a tokenizer file, kept with its words for the later tasks of a Python worker."""
+    return BatchEncoder(path)
+
+
+def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """First and last (exclusive) place of runs of texts that are encoded together."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    lo = 0
+    while lo < len(ends):
+        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + TEXT_BYTES, "right")))
+        yield lo, hi
+        lo = hi
+
+
 class BatchEncoder:
-    """Encodes lists of texts; built once per task from a tokenizer file."""
+    """Encodes lists of texts with a tokenizer file."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
