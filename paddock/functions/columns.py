@@ -14,11 +14,11 @@ RACE_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 # Lap and session times: minutes (one or more digits), two-digit seconds below 60,
 # three-digit thousandths, e.g. 1:31.250 or 101:02.003.
-LAP_TIME_REGEX = r"^(\d+):([0-5]\d)\.(\d{3})$"
+LAP_TIME_REGEX = r"^(\d+):([0-5]\d)\.(\d{3})\z"
 # Pit durations come in two forms: seconds with thousandths (22.125), or
 # minutes:seconds with thousandths (1:02.500).
-DURATION_SECONDS_REGEX = r"^(\d+)\.(\d{3})$"
-DURATION_MINUTES_REGEX = r"^(\d+):(\d{2})\.(\d{3})$"
+DURATION_SECONDS_REGEX = r"^(\d+)\.(\d{3})\z"
+DURATION_MINUTES_REGEX = r"^(\d+):(\d{2})\.(\d{3})\z"
 
 
 def full_name(forename: Column, surname: Column) -> Column:
@@ -38,24 +38,23 @@ def _group(text: Column, regex: str, idx: int) -> Column:
     return F.regexp_extract(text, regex, idx).try_cast("bigint")
 
 
+def _minutes_ms(text: Column, regex: str) -> Column:
+    """Milliseconds from the groups minutes, seconds and thousandths; NULL if they exceed a BIGINT."""
+    seconds = _group(text, regex, 2) * 1000 + _group(text, regex, 3)
+    return F.try_add(F.try_multiply(_group(text, regex, 1), F.lit(60000)), seconds)
+
+
 def lap_time_ms(text: Column) -> Column:
     """'m:ss.SSS' lap time text to milliseconds (BIGINT); NULL for other text."""
-    value = (
-        _group(text, LAP_TIME_REGEX, 1) * 60000
-        + _group(text, LAP_TIME_REGEX, 2) * 1000
-        + _group(text, LAP_TIME_REGEX, 3)
-    )
-    return F.when(text.rlike(LAP_TIME_REGEX), value)
+    return F.when(text.rlike(LAP_TIME_REGEX), _minutes_ms(text, LAP_TIME_REGEX))
 
 
 def duration_ms(text: Column) -> Column:
     """Pit duration text ('s.SSS' or 'm:ss.SSS') to milliseconds; NULL otherwise."""
-    seconds = _group(text, DURATION_SECONDS_REGEX, 1) * 1000 + _group(text, DURATION_SECONDS_REGEX, 2)
-    minutes = (
-        _group(text, DURATION_MINUTES_REGEX, 1) * 60000
-        + _group(text, DURATION_MINUTES_REGEX, 2) * 1000
-        + _group(text, DURATION_MINUTES_REGEX, 3)
+    seconds = F.try_add(
+        F.try_multiply(_group(text, DURATION_SECONDS_REGEX, 1), F.lit(1000)), _group(text, DURATION_SECONDS_REGEX, 2)
     )
+    minutes = _minutes_ms(text, DURATION_MINUTES_REGEX)
     return F.when(text.rlike(DURATION_SECONDS_REGEX), seconds).when(
         text.rlike(DURATION_MINUTES_REGEX), minutes
     )
@@ -64,7 +63,7 @@ def duration_ms(text: Column) -> Column:
 def tidy_text(text: Column) -> Column:
     """Trim white space at both ends, collapse inner runs to one space, and turn
     an empty result into NULL."""
-    squeezed = F.regexp_replace(F.regexp_replace(text, r"^\s+|\s+$", ""), r"\s+", " ")
+    squeezed = F.regexp_replace(F.regexp_replace(text, r"(?U)^\s+|\s+\z", ""), r"(?U)\s+", " ")
     return F.when(squeezed != "", squeezed)
 
 

@@ -31,18 +31,12 @@ def beaten_by(results: DataFrame) -> DataFrame:
     return behind.join(ahead, ["race_id", "ahead"]).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
 
 
-# Largest rank vector (one row per driver) shipped to every task as a broadcast
-# join side; above it the vector is joined to the edges with a shuffle instead.
-BROADCAST_NODES = 2_000_000
-
-
-def _step(x: DataFrame, edges: DataFrame, zeros: DataFrame, damping: float, n: int,
-          broadcast: bool) -> DataFrame:
+def _step(x: DataFrame, edges: DataFrame, zeros: DataFrame, damping: float, n: int) -> DataFrame:
     """One iteration: every node's inflow d * sum(p * x) plus (1 - d) / n.
     Nodes without in-edges come from the zero rows of the union, so the step
     is one aggregation instead of an aggregation and an outer join."""
     ranks = x.withColumnRenamed("node", "src")
-    flow = edges.join(F.broadcast(ranks) if broadcast else ranks, "src").select(
+    flow = edges.join(ranks, "src").select(
         F.col("dst").alias("node"), (F.col("p") * F.col("x")).alias("part")
     )
     return flow.unionByName(zeros).groupBy("node").agg(
@@ -51,7 +45,7 @@ def _step(x: DataFrame, edges: DataFrame, zeros: DataFrame, damping: float, n: i
 
 
 def driver_beat_rank(results: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-                     iterations_per_check: int = 10, max_iterations: int = 2000) -> DataFrame:
+                     iterations_per_check: int = 10) -> DataFrame:
     """PageRank score per driver with a classified result (scores sum to 1),
     iterated until the total absolute change of the normalised vector between
     two successive iterations is below `tolerance`.
@@ -67,20 +61,17 @@ def driver_beat_rank(results: DataFrame, damping: float = 0.85, tolerance: float
         "src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")
     ).checkpoint()
     zeros = nodes.select("node", F.lit(0.0).alias("part"))
-    broadcast = n <= BROADCAST_NODES
     x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
-    done = 0
     while True:
         for _ in range(iterations_per_check - 1):
-            x = _step(x, edges, zeros, damping, n, broadcast)
+            x = _step(x, edges, zeros, damping, n)
         prev = x.checkpoint()
-        x = _step(prev, edges, zeros, damping, n, broadcast).checkpoint()
-        done += iterations_per_check
+        x = _step(prev, edges, zeros, damping, n).checkpoint()
         pair = x.join(prev.withColumnRenamed("x", "x_prev"), "node")
         sums = pair.agg(F.sum("x").alias("s"), F.sum("x_prev").alias("s_prev")).first()
         change = pair.agg(
             F.sum(F.abs(F.col("x") / sums["s"] - F.col("x_prev") / sums["s_prev"]))
         ).first()[0]
-        if change < tolerance or done >= max_iterations:
+        if change < tolerance:  # always reached, as changes shrink by the damping each time
             break
     return x.select(F.col("node").alias("driver_id"), (F.col("x") / F.lit(sums["s"])).alias("score"))

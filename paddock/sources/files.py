@@ -8,7 +8,10 @@ a malformed field becomes NULL instead of failing the load (PERMISSIVE mode).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Schema = T.StructType | str
@@ -18,7 +21,7 @@ Schema = T.StructType | str
 # empty field read as NULL. Spark's default null marker is the empty string,
 # which would also turn a quoted empty field ("") into NULL; a NUL character
 # as the marker keeps "" as empty text.
-_CSV_TEXT = {
+CSV_TEXT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\u0000",
@@ -30,18 +33,30 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, header: bool = True
     first line of each file is skipped. `path` may be a file, a folder or a glob
     such as ``lap_times/lap_times_split_*.csv``, in which case every matching file
     is read as one table."""
-    return spark.read.options(**_CSV_TEXT).csv(path, schema=schema, header=header)
+    return spark.read.options(**CSV_TEXT).csv(path, schema=schema, header=header)
 
 
 def read_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
     """CSV with names from the header and every column as text."""
-    return spark.read.options(**_CSV_TEXT).csv(path, header=True)
+    return spark.read.options(**CSV_TEXT).csv(path, header=True)
+
+
+def _read_json(spark: SparkSession, path: str, schema: Schema, **options: bool) -> DataFrame:
+    """JSON fields may be spelled as declared (constructor_id) or in camel case
+    (constructorId), as the source delivers them; JSON binds by exact name."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    camel = {f.name: re.sub(r"_(\w)", lambda m: m[1].upper(), f.name) for f in schema.fields}
+    other = [T.StructField(camel[f.name], f.dataType) for f in schema.fields if camel[f.name] != f.name]
+    raw = spark.read.json(path, schema=T.StructType([*schema.fields, *other]), **options)
+    return raw.select(*[
+        F.col(name) if name == source else F.coalesce(name, source).alias(name) for name, source in camel.items()
+    ])
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """JSON Lines (one object per line) bound to a declared schema by field name.
     Nested objects map onto struct fields; ISO date text onto DateType fields."""
-    return spark.read.json(path, schema=schema)
+    return _read_json(spark, path, schema)
 
 
 def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -52,7 +67,7 @@ def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
 def read_json_documents(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Multi-line JSON: each file is one document, a top-level array read as rows.
     A document cannot be split, so parallelism comes from the number of files."""
-    return spark.read.json(path, schema=schema, multiLine=True)
+    return _read_json(spark, path, schema, multiLine=True)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paddock.plans import presentation
 from paddock.sources import schemas
-from paddock.sources.files import write_table
+from paddock.sources.files import CSV_TEXT, write_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -32,8 +32,7 @@ def read_stream(spark: SparkSession, name: str, source: str, fmt: str = "parquet
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        return reader.options(header="false", ignoreLeadingWhiteSpace="false",
-                              ignoreTrailingWhiteSpace="false").csv(source)
+        return reader.options(header="false", **CSV_TEXT).csv(source)
     return reader.format(fmt).load(source)
 
 
