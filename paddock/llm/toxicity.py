@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paddock.llm.tokens import word_starts
 
 #: Labelled documents of each class that training takes at most, chosen by a hash of their ids.
-SAMPLE = 4_000
+SAMPLE = 1_500
 BUCKETS = 1 << 18
 #: Words in a training sequence.
 SEQUENCE = 64
