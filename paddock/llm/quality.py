@@ -41,18 +41,31 @@ def statistics(text: Column) -> Column:
         """Number of words that lie in a repeated run of three."""
         runs = F.when(
             F.size(w) >= 3,
-            F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.struct(F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("run"), i.alias("at"))),
-        ).otherwise(F.array().cast("array<struct<run:long,at:int>>"))
+            F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2))),
+        ).otherwise(F.array().cast("array<long>"))
+        none = F.array().cast("array<int>")
 
-        def starts(s: Column) -> Column:
-            again = F.filter(s, lambda x, j: (x["run"] == F.get(s, j - 1)["run"]) | (x["run"] == F.get(s, j + 1)["run"]))
-            return F.sort_array(F.transform(again, lambda x: x["at"]))
+        def again(own: Column) -> Column:
+            return F.array_distinct(named(F.sort_array(own), lambda s: F.filter(s, lambda x, j: x == F.get(s, j + 1))))
+
+        def among_few(own: Column, repeats: Column) -> Column:
+            return F.array_compact(F.transform(own, lambda x, i: F.when(F.array_contains(repeats, x), i)))
+
+        def by_sorting(own: Column) -> Column:
+            placed = F.sort_array(F.transform(own, lambda x, i: F.struct(x.alias("run"), i.alias("at"))))
+            equal = named(placed, lambda s: F.filter(s, lambda x, j: (x["run"] == F.get(s, j - 1)["run"]) | (x["run"] == F.get(s, j + 1)["run"])))
+            return F.sort_array(F.transform(equal, lambda x: x["at"]))
+
+        def starts(own: Column) -> Column:
+            """Where repeated runs start; sorting places along with the runs is left to texts with many of them."""
+            found = named(again(own), lambda repeats: F.when(F.size(repeats) <= 16, among_few(own, repeats)).otherwise(by_sorting(own)))
+            return F.when(F.size(F.array_distinct(own)) == F.size(own), none).otherwise(found)
 
         def covered(at: Column) -> Column:
             own = F.transform(at, lambda x, k: F.least(F.lit(3), F.coalesce(F.get(at, k + 1) - x, F.lit(3))))
             return F.aggregate(own, F.lit(0), lambda total, n: total + n)
 
-        return named(named(F.sort_array(runs), starts), covered)
+        return named(named(runs, starts), covered)
 
     with_word = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
