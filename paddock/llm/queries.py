@@ -27,10 +27,11 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, with its source's size and target."""
     docs = _read(spark, tables_dir, "documents")
-    sizes = stored(spark, docs.select("doc_id", "source", mixing.n_words(F.col("text")).alias("size")), "document-words")
+    columns = ["doc_id", "source", mixing.n_words(F.col("text")).alias("size"), F.monotonically_increasing_id().alias("row")]
+    sizes = stored(spark, docs.select(*columns), "document-words")
     mixed = mixing.mix_sources(spark, sizes, size="size", keep_unused=True)
     taken = F.sum(F.when(F.col("shard").isNotNull(), F.col("size")).otherwise(0))
-    return mixed.groupBy("doc_id", "size", "source_size", "target").agg(taken.alias("taken"))
+    return mixed.groupBy("row", "doc_id", "size", "source_size", "target").agg(taken.alias("taken")).drop("row")
 
 
 def token_files_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
