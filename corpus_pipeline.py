@@ -3,11 +3,13 @@
 Each stage takes (spark, docs, tables_dir) and returns what it keeps with the columns of documents
 (doc_id, text, lang, source, n_chars); the last returns the packed pieces. `run` writes each stage's
 result below spark.checkpoint.dir before the next one reads it.
+
+Rows that repeat an id count as one document. Rows without an id are told apart by their contents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import mixing, packing, quality, secrets, simhash
@@ -16,25 +18,44 @@ from paddock.llm.queries import byte_bpe
 from paddock.session import fresh_folder, table_path
 
 
+#: Names of columns that stages add for a while, chosen so that no table has them.
+ID, BLOB, SPANS = "id of the row", "digest of the text", "secret spans"
+
+
+def _row_id() -> Column:
+    """A document's id; without one, a number from 2**62 on by a hash of its contents."""
+    by_contents = F.xxhash64("text", "lang", "source").bitwiseOR(F.lit(2**62)).bitwiseAND(F.lit(2**63 - 1))
+    return F.coalesce("doc_id", by_contents)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    rejected = quality.judge(spark, docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(stored(spark, rejected, "rejected-documents"), "doc_id", "left_anti")
+    judged = quality.judge(spark, docs.withColumn("doc_id", _row_id()))
+    rejected = stored(spark, judged.filter(~F.col("kept")).select(F.col("doc_id").alias(ID)), "rejected-documents")
+    return docs.withColumn(ID, _row_id()).join(rejected, ID, "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id."""
-    groups = simhash.near_duplicates(spark, docs, shingle=3, distance=2)
-    repeats = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(stored(spark, repeats, "repeated-documents"), "doc_id", "left_anti")
+    """Of each group of near-duplicates keep the document with the smallest id, and one row of it."""
+    groups = simhash.near_duplicates(spark, docs.withColumn("doc_id", _row_id()), shingle=3, distance=2)
+    rows = groups.groupBy(F.col("doc_id").alias(ID)).agg(
+        F.max("component_id").alias("first"), F.count(F.lit(1)).alias("n")
+    )
+    found = rows.select(ID, (F.col("first") != F.col(ID)).alias("is_copy"), "n").filter("is_copy or n > 1")
+    found = stored(spark, found, "repeated-documents")
+    keyed = docs.withColumn(ID, _row_id())
+    single = keyed.join(found.select(ID), ID, "left_anti")
+    several = keyed.join(found.filter("not is_copy").select(ID), ID, "left_semi").dropDuplicates([ID])
+    return single.union(several).select(docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark."""
     found = secrets.scan(spark, docs, fresh_folder(spark, "secret-ledger")).filter(F.size("spans") > 0)
-    found = stored(spark, found.select("doc_id", "spans").dropDuplicates(["doc_id"]), "secret-spans")
-    text = F.when(F.col("spans").isNotNull(), secrets.redacted(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    clean = docs.join(found, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    found = found.select(F.col("blob").alias(BLOB), F.col("spans").alias(SPANS)).dropDuplicates([BLOB])
+    joined = docs.withColumn(BLOB, F.sha2(F.col("text").cast("binary"), 256)).join(stored(spark, found, "secret-spans"), BLOB, "left")
+    text = F.when(F.col(SPANS).isNotNull(), secrets.redacted(F.col("text"), F.col(SPANS))).otherwise(F.col("text"))
+    clean = joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
     return clean.select(docs.columns)
 
 
