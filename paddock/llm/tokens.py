@@ -2,13 +2,15 @@
 
 A byte-level BPE tokenizer splits a text into words before it merges bytes, so
 each distinct word of a batch needs encoding only once. Texts are cut before a
-single space or line break between two visible characters, where every such
-tokenizer starts a new word; the ids are those of encoding the whole text.
+single space or line break between two visible characters, and between a letter
+and a punctuation mark, where every such tokenizer starts a new word; the ids are
+those of encoding the whole text.
 """
 
 from __future__ import annotations
 
 import gc
+import string
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -40,6 +42,18 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     return at[visible & ~blank_before & ~blank_after]
 
 
+#: For each byte, whether it is an ASCII letter, and whether a mark that never continues a word.
+_IS_LETTER = np.isin(np.arange(256), np.frombuffer(string.ascii_letters.encode(), np.uint8))
+_IS_MARK = np.isin(np.arange(256), np.frombuffer(b".,;:!?()\"-/", np.uint8))
+
+
+def mark_starts(data: np.ndarray) -> np.ndarray:
+    """Positions in UTF-8 bytes of punctuation marks right after an ASCII letter."""
+    at = np.flatnonzero(_IS_MARK[data])
+    at = at[at > 0]
+    return at[_IS_LETTER[data[at - 1]]]
+
+
 @cache
 def encoder(path: str) -> BatchEncoder:
     """The encoder of a tokenizer file, kept with its words for the later tasks of a Python worker."""
@@ -81,7 +95,8 @@ class BatchEncoder:
         data = b"".join(raw)
         if not data:
             return np.empty(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        cuts = np.sort(np.concatenate([text_starts, word_starts(np.frombuffer(data, np.uint8))]), kind="stable")
+        characters = np.frombuffer(data, np.uint8)
+        cuts = np.sort(np.concatenate([text_starts, word_starts(characters), mark_starts(characters)]), kind="stable")
         words = pa.Array.from_buffers(
             pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         ).dictionary_encode()
