@@ -13,7 +13,7 @@ import gc
 import string
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ from tokenizers import Tokenizer
 
 #: Distinct words whose ids a Python worker remembers (about 200 bytes each).
 REMEMBERED_WORDS = 600_000
+#: New words that are encoded as one text.
+WORDS_IN_ROW = 200
 #: Bytes of text that are encoded at a time, but for a longer single text.
 TEXT_BYTES = 6_000_000
 
@@ -76,6 +78,9 @@ class BatchEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # Ids of tokens that start with a space, which byte-level vocabularies write as this letter.
+        self.has_space = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.has_space[[number for token, number in self.tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
         gc.freeze()
         gc.set_threshold(100_000, 50, 1000)  # many small lists live briefly here, none in a cycle
         self._forget()
@@ -107,13 +112,24 @@ class BatchEncoder:
         return self.flat[place], np.concatenate([[0], ends])[np.searchsorted(cuts, text_starts)]
 
     def _numbers(self, words: np.ndarray) -> np.ndarray:
-        new = [word for word in words if word not in self.known]
+        """The number of each of some distinct words; new ones are encoded."""
+        number = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(number < 0)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self._forget()
-            new = words
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-        ends = np.cumsum([self.starts[-1], *map(len, found)], dtype=np.int64)
-        self.starts = np.concatenate([self.starts, ends[1:]])
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.uint32)])
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            new = np.arange(len(words))
+        # A space and letters make one word wherever they stand, so these are encoded in a row; each starts with the space.
+        spaced = np.fromiter((word[:1] == " " and word[1:].isalpha() for word in words[new]), bool, len(new))
+        rows, single = words[new[spaced]], words[new[~spaced]]
+        in_rows = self._encoded(["".join(rows[i : i + WORDS_IN_ROW]) for i in range(0, len(rows), WORDS_IN_ROW)])
+        ids = np.fromiter(chain.from_iterable(in_rows), np.uint32)
+        others = self._encoded(single.tolist())
+        starts = np.concatenate([np.flatnonzero(self.has_space[ids]), len(ids) + np.cumsum([0, *map(len, others)], dtype=np.int64)])
+        number[np.concatenate([new[spaced], new[~spaced]])] = np.arange(len(self.known), len(self.known) + len(new))
+        self.known.update(zip(chain(rows, single), range(len(self.known), len(self.known) + len(new)), strict=True))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + starts[1:]])
+        self.flat = np.concatenate([self.flat, ids, np.fromiter(chain.from_iterable(others), np.uint32)])
+        return number
+
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
