@@ -148,9 +148,10 @@ def judge(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     def nearest(measured: DataFrame) -> DataFrame:
         limits = measured.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("limit"))
-        return measured.join(limits, "group").filter("d <= limit")
+        return measured.join(stored(spark, limits, "distance-limits"), "group").filter("d <= limit")
 
-    medians = sound.groupBy("group").agg(*[F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m{i}") for i in range(p)])
+    # Tables of one row per group are written first: with their size known, Spark needn't bring each group's documents together.
+    medians = stored(spark, sound.groupBy("group").agg(*[F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m{i}") for i in range(p)]), "medians")
     start = sound.join(medians, "group").withColumn("d", sum((F.pow(F.col(f"x{i}") - F.col(f"m{i}"), 2) for i in range(p)), F.lit(0.0)))
     estimate = stored(spark, _estimate(nearest(start.drop(*[f"m{i}" for i in range(p)])), p), "covariances")
     for _ in range(STEPS):
