@@ -81,6 +81,7 @@ def standings_progression(results: DataFrame, races: DataFrame) -> DataFrame:
 
 def championship_leader_by_date(results: DataFrame, races: DataFrame) -> DataFrame:
     """Season leader by driver id after each race date, with the lead margin.
+    Dates before the season's first entry have no row.
 
     Points never decrease, so a driver's current total is the largest of their
     running totals so far, and the leader after date d is the running maximum of
@@ -105,13 +106,16 @@ def championship_leader_by_date(results: DataFrame, races: DataFrame) -> DataFra
         F.max(F.struct(F.col("total"), (-F.col("driver_id")).alias("neg_id"))).alias("best"),
         F.count_if("first_entry").alias("newcomers"),
     )
+    # A race date without results keeps the leader of the dates before it.
+    race_dates = races.where(F.col("date").isNotNull()).select("year", "date").distinct()
+    dates = race_dates.join(dates, ["year", "date"], "left")
     by_date = Window.partitionBy("year").orderBy("date")
     upto = by_date.rowsBetween(Window.unboundedPreceding, 0)
     leaders = dates.select(
         "year", "date",
         F.max("best").over(upto).alias("lead"),
         F.sum("newcomers").over(upto).alias("entered"),
-    ).select(
+    ).where("lead IS NOT NULL").select(
         "year", "date", "entered",
         (-F.col("lead.neg_id")).alias("leader_driver_id"),
         F.col("lead.total").alias("leader_points"),

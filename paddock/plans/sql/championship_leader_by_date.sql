@@ -3,7 +3,7 @@ WITH r AS (
     SELECT DISTINCT ON (x.result_id) x.*, ra.year, ra.date
     FROM results x JOIN races ra ON x.race_id = ra.race_id
 ),
-dates AS (SELECT DISTINCT year, date FROM r),
+dates AS (SELECT DISTINCT year, date FROM races),
 entered AS (SELECT year, driver_id, min(date) AS first_date FROM r GROUP BY ALL),
 standing AS (
     SELECT d.year, d.date, e.driver_id,
