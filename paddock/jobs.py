@@ -8,6 +8,8 @@ write them below a fresh folder of the session's checkpoint root.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from paddock.sources import files
 from paddock.session import fresh_folder
 from paddock.sources.tables import raw_table, raw_tables
 
+log = logging.getLogger(__name__)
+
 PRESENTATION_INPUTS = ("circuits", "races", "constructors", "drivers", "results")
 
 
@@ -367,9 +371,9 @@ def driver_beat_rank(spark, tables_dir):
     return ratings.driver_beat_rank(*_t(spark, tables_dir, "results"))
 
 
-def _with_report(predictions: DataFrame, report: DataFrame, spark, purpose: str) -> DataFrame:
-    """Store the evaluation report next to the run and return the predictions."""
-    files.write_table(report, fresh_folder(spark, purpose))
+def _with_report(predictions: DataFrame, report: DataFrame, subject: str) -> DataFrame:
+    """Log the model's test error beside that of its baseline (level INFO) and return the predictions."""
+    log.info("%s: %s", subject, report.first().asDict())
     return predictions
 
 
@@ -377,14 +381,14 @@ def predict_finish_position(spark, tables_dir):
     from paddock.plans import models
 
     preds, report = models.predict_finish_position(*_t(spark, tables_dir, "results", "races", "qualifying"))
-    return _with_report(preds, report, spark, "finish_position_report")
+    return _with_report(preds, report, "finish position")
 
 
 def predict_retirement(spark, tables_dir):
     from paddock.plans import models
 
     preds, report = models.predict_retirement(*_t(spark, tables_dir, "results", "races", "qualifying"))
-    return _with_report(preds, report, spark, "retirement_report")
+    return _with_report(preds, report, "retirement")
 
 
 def driver_pace_clusters(spark, tables_dir):

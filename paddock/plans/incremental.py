@@ -4,8 +4,10 @@ the same input leaves the table unchanged, so a stopped run is simply rerun."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.sources import files
 
@@ -33,14 +35,33 @@ def merge_by_key(spark: SparkSession, path: str, batch: DataFrame, key: str = "r
     return files.read_parquet(spark, path, batch.schema).select(*batch.columns)
 
 
+def append_load(spark: SparkSession, path: str, load: DataFrame) -> None:
+    """Add rows to the table of loads at `path`, all of them or none.
+
+    The rows go to a folder of their own below ``rows``. Only then is the load's
+    name added to ``finished``, as one small file; `read_loads` passes over loads
+    without it, so what a stopped run left behind is never seen."""
+    name = uuid.uuid4().hex
+    files.write_table(load, f"{path}/rows/load={name}")
+    files.append_table(spark.createDataFrame([(name,)], "load string").coalesce(1), f"{path}/finished")
+
+
+def read_loads(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all finished loads at `path`."""
+    rows = files.read_parquet(spark, f"{path}/rows", T.StructType([*schema.fields, T.StructField("load", T.StringType())]))
+    finished = files.read_parquet(spark, f"{path}/finished", "load string")
+    return rows.join(finished, "load", "left_semi").select(*schema.names)
+
+
 def append_new_races(spark: SparkSession, path: str, incoming: DataFrame, key: str = "race_id") -> DataFrame:
-    """Append the rows of every `key` value not yet present in the stored table,
-    all rows of a value together, repeats included; values already stored are
-    skipped whole. The append is one job, committed at its end, and a rerun
-    finds every value present and appends nothing."""
-    present = files.read_parquet(spark, path, incoming.schema).select(key).distinct()
-    files.append_table(incoming.join(present, key, "left_anti").select(*incoming.columns), path)
-    return files.read_parquet(spark, path, incoming.schema).select(*incoming.columns)
+    """Append the rows of every `key` value not yet present in the table of loads
+    at `path` (see `append_load`), all rows of a value together, repeats included;
+    values already stored are skipped whole. A rerun after a stop adds what the
+    stopped run did not finish; a rerun after success appends nothing. One run at
+    a time may load a table."""
+    present = read_loads(spark, path, incoming.schema).select(key).distinct()
+    append_load(spark, path, incoming.join(present, key, "left_anti").select(*incoming.columns))
+    return read_loads(spark, path, incoming.schema)
 
 
 def replace_partitions(spark: SparkSession, path: str, load: DataFrame, partition_by: str) -> DataFrame:

@@ -43,22 +43,44 @@ def cumulative_laps(lap_times: DataFrame) -> DataFrame:
 
 def lap_chart_positions(lap_times: DataFrame) -> DataFrame:
     """Running order after every lap rebuilt from elapsed times, beside the
-    recorded position; equal elapsed times share a place."""
-    w = Window.partitionBy("race_id", "lap").orderBy(F.col("cumulative_ms").asc_nulls_last())
-    cum = cumulative_laps(lap_times)
-    return cum.select(
+    recorded position; equal elapsed times share a place.
+
+    Drivers are ranked among those within the same second, and the number of
+    drivers in earlier seconds is added. So a lap with a very large field is
+    spread over many windows, and only its counts per second meet in one."""
+    cum = cumulative_laps(lap_times).withColumn("second", F.expr("cumulative_ms div 1000"))
+    earlier = Window.partitionBy("in_race", "on_lap").orderBy("in_second").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (
+        cum.where(F.col("second").isNotNull())
+        .groupBy(F.col("race_id").alias("in_race"), F.col("lap").alias("on_lap"), F.col("second").alias("in_second"))
+        .agg(F.count(F.lit(1)).alias("drivers"))
+        .select("in_race", "on_lap", "in_second", F.coalesce(F.sum("drivers").over(earlier), F.lit(0)).alias("ahead"))
+    )
+    same_second = F.col("race_id").eqNullSafe(F.col("in_race")) & (F.col("lap") == F.col("on_lap")) & (
+        F.col("second") == F.col("in_second")
+    )
+    # Laps without an elapsed time get no place; the driver in their key keeps them from meeting in one window.
+    untimed = F.when(F.col("second").isNull(), F.col("driver_id"))
+    w = Window.partitionBy("race_id", "lap", "second", untimed).orderBy("cumulative_ms")
+    return cum.join(ahead, same_second, "left").select(
         "race_id", "driver_id", "lap", "cumulative_ms",
-        F.when(F.col("cumulative_ms").isNotNull(), F.rank().over(w)).alias("computed_position"),
+        (F.col("ahead") + F.rank().over(w)).cast("int").alias("computed_position"),
         F.col("position").alias("recorded_position"),
     )
 
 
 def gap_to_leader(lap_times: DataFrame) -> DataFrame:
-    """Gap in milliseconds to the race leader at the end of every lap."""
+    """Gap in milliseconds to the race leader at the end of every lap.
+
+    The leaders' times are a small aggregate joined back, so the field of one
+    lap, however large, never has to meet in one task."""
     cum = cumulative_laps(lap_times).where(F.col("cumulative_ms").isNotNull())
-    leader = F.min("cumulative_ms").over(Window.partitionBy("race_id", "lap"))
-    return cum.select(
-        "race_id", "driver_id", "lap", "cumulative_ms", (F.col("cumulative_ms") - leader).alias("gap_ms")
+    leaders = cum.groupBy(F.col("race_id").alias("in_race"), F.col("lap").alias("on_lap")).agg(
+        F.min("cumulative_ms").alias("leader_ms")
+    )
+    same_lap = F.col("race_id").eqNullSafe(F.col("in_race")) & (F.col("lap") == F.col("on_lap"))
+    return cum.join(leaders, same_lap).select(
+        "race_id", "driver_id", "lap", "cumulative_ms", (F.col("cumulative_ms") - F.col("leader_ms")).alias("gap_ms")
     )
 
 
@@ -109,16 +131,19 @@ def driver_race_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
 def lap_time_outliers(lap_times: DataFrame, factor: float = 1.5) -> DataFrame:
     """Laps slower than `factor` times their race's median lap (lap 1 excluded
-    from the median but not from the check)."""
-    laps = distinct_laps(lap_times)
+    from the median but not from the check).
+
+    Repeats are removed before the medians are taken, and afterwards only from
+    the few slow laps, so the lap table is shuffled once."""
     medians = (
-        laps.where((F.col("lap") != 1) & F.col("milliseconds").isNotNull())
+        distinct_laps(lap_times.where((F.col("lap") != 1) & F.col("milliseconds").isNotNull()))
         .groupBy("race_id")
         .agg(F.median("milliseconds").alias("race_median_ms"))
     )
     return (
-        laps.join(medians, "race_id")
+        lap_times.join(medians, "race_id")
         .where(F.col("milliseconds") > factor * F.col("race_median_ms"))
+        .dropDuplicates(list(LAP_KEY))
         .select(
             "race_id", "driver_id", "lap", "milliseconds", "race_median_ms",
             (F.col("milliseconds") / F.col("race_median_ms")).alias("ratio"),

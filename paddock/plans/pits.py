@@ -57,22 +57,19 @@ def pit_stop_position_cost(pit_stops: DataFrame, lap_times: DataFrame) -> DataFr
     minus the one on the lap before it (NULL when either lap or its position is
     missing), beside the stop's duration in milliseconds.
 
-    The stops (a small table) meet the lap table through two equi-joins on
-    (race_id, driver_id, lap), so only the two neighbouring laps of each stop
-    are looked up; no per-driver lap list is expanded."""
+    Each stop looks for both neighbouring laps in one join, so the lap table is
+    read and shuffled once; repeated laps agree and fall together in the maximum."""
     stops = one_per_key(pit_stops, *STOP_KEY).select("race_id", "driver_id", "stop", "lap", "milliseconds")
-    laps = lap_times.where(F.col("position").isNotNull()).select("race_id", "driver_id", "lap", "position") \
-        .dropDuplicates(["race_id", "driver_id", "lap"])
-    before = laps.select("race_id", "driver_id", (F.col("lap") + 1).alias("lap"),
-                         F.col("position").alias("position_before"))
-    after = laps.select("race_id", "driver_id", (F.col("lap") - 1).alias("lap"),
-                        F.col("position").alias("position_after"))
-    key = ["race_id", "driver_id", "lap"]
+    neighbours = stops.withColumn("near", F.explode(F.array(F.col("lap") - 1, F.col("lap") + 1)))
+    laps = lap_times.where(F.col("position").isNotNull()).select(
+        "race_id", "driver_id", F.col("lap").alias("near"), "position"
+    )
     return (
-        stops.join(before, key, "left")
-        .join(after, key, "left")
-        .select(
-            "race_id", "driver_id", "stop", "lap", "milliseconds", "position_before", "position_after",
-            (F.col("position_after") - F.col("position_before")).alias("places_lost"),
+        neighbours.join(laps, ["race_id", "driver_id", "near"], "left")
+        .groupBy("race_id", "driver_id", "stop", "lap", "milliseconds")
+        .agg(
+            F.max(F.when(F.col("near") < F.col("lap"), F.col("position"))).alias("position_before"),
+            F.max(F.when(F.col("near") > F.col("lap"), F.col("position"))).alias("position_after"),
         )
+        .withColumn("places_lost", F.col("position_after") - F.col("position_before"))
     )

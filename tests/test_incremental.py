@@ -21,13 +21,24 @@ def test_merge_by_key_updates_inserts_and_is_idempotent(spark):
 def test_append_new_races_adds_whole_races_once(spark):
     path = tempfile.mkdtemp(prefix="append-") + "/t"
     laps = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 1), (3, 1)], "race_id bigint, lap int")
-    files.write_table(laps.where("race_id = 1"), path)
+    incremental.append_load(spark, path, laps.where("race_id = 1"))
     first = sorted(map(tuple, incremental.append_new_races(spark, path, laps).collect()))
     assert first == sorted(map(tuple, laps.collect()))
     again = sorted(map(tuple, incremental.append_new_races(spark, path, laps).collect()))
     assert again == first
 
 
+def test_append_new_races_completes_a_stopped_load(spark):
+    path = tempfile.mkdtemp(prefix="append-") + "/t"
+    laps = spark.createDataFrame([(1, 1), (2, 1), (2, 2)], "race_id bigint, lap int")
+    incremental.append_load(spark, path, laps.where("race_id = 1"))
+    # what a load leaves that stopped after one of race 2's laps
+    files.write_table(laps.where("race_id = 2 and lap = 1"), f"{path}/rows/load=stopped")
+    for _ in range(2):
+        got = incremental.append_new_races(spark, path, laps)
+        assert sorted(map(tuple, got.collect())) == [(1, 1), (2, 1), (2, 2)]
+
+
 def test_replace_partitions_only_touches_loaded_seasons(spark):
     path = tempfile.mkdtemp(prefix="seasons-") + "/t"
     files.write_partitioned(spark.createDataFrame([(1, 2019, "stale"), (2, 2020, "stale")],
