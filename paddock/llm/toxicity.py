@@ -7,19 +7,20 @@ toxic documents that, or whose beginnings, occur there far more often than chanc
 
 from __future__ import annotations
 
-import re
+import string
+import sys
+import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.tokens import word_starts
-
 #: Labelled documents of each class that training takes at most, chosen by a hash of their ids.
 SAMPLE = 1_500
 BUCKETS = 1 << 18
@@ -27,15 +28,19 @@ BUCKETS = 1 << 18
 SEQUENCE = 64
 STEPS = 60
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: For each byte, whether it is an ASCII letter.
+_IS_LETTER = np.isin(np.arange(256), np.frombuffer(string.ascii_letters.encode(), np.uint8))
+
+
+@cache
+def _in_words() -> np.ndarray:
+    """For each code point, whether words consist of it: letters, and marks that combine with them, such as accents."""
+    return np.fromiter((unicodedata.category(chr(c))[0] in "LM" for c in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
 
 
 def parts_of(word: str) -> list[str]:
-    """The word in lower case without marks around it, and its beginnings and end; nothing for a word without letters."""
-    found = _LETTERS.search(word)
-    if not found:
-        return []
-    core = found[0].lower()
+    """The word in lower case, and its beginnings and end."""
+    core = word.lower()
     return ["=" + core, "<" + core[:4], "<" + core[:5], ">" + core[-4:]]
 
 
@@ -86,26 +91,46 @@ def marginals(emission: np.ndarray, starts: np.ndarray, steps: np.ndarray) -> np
     return 1 / (1 + np.exp(-np.clip(ahead + back, -30, 30)))
 
 
-def _split(texts: list[str | None]) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """The texts' bytes in a row, where their words start (and the end), and the number of the first word of each text."""
-    raw = [(text or "").encode("utf-8", "replace") for text in texts]
-    text_starts = np.cumsum([0, *map(len, raw)], dtype=np.int64)
-    data = b"".join(raw)
-    cuts = np.unique(np.concatenate([text_starts, word_starts(np.frombuffer(data, np.uint8))]))
-    return data, cuts, np.searchsorted(cuts, text_starts)
-
+@dataclass
+class Words:
+    """The words of some texts in order: their runs of letters, whatever stands between them."""
 
-def _codes(data: bytes, cuts: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """The distinct words and, for each word, which it is."""
-    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
-    return words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
+    distinct: list[str]
+    codes: np.ndarray  # for each word, which of the distinct ones it is
+    first: np.ndarray  # number of the first word of each text, and the number of words
+    spans: np.ndarray  # for each word, its start and end in the texts' bytes in a row
+    data: np.ndarray  # these bytes, with a line break after each text
+    text_starts: np.ndarray  # where each text starts there, and the end
 
 
-def telling_parts(texts: list[str | None], toxic: np.ndarray) -> set[str]:
-    """Words and beginnings of words that occur in toxic texts far more often than chance allows among so many."""
+def words_of(texts: list[str | None]) -> Words:
+    """Split texts into words; a missing text has none."""
+    raw = [(text or "").encode("utf-8", "replace") + b"\n" for text in texts]
+    text_starts = np.cumsum([0, *map(len, raw)], dtype=np.int64)
+    data = np.frombuffer(b"".join(raw), np.uint8)
+    inside, other = _IS_LETTER[data], data >= 0x80
+    if other.any():
+        rest = data[other]
+        points = np.frombuffer(rest.tobytes().decode().encode("utf-32-le"), np.uint32)
+        inside[other] = _in_words()[points][np.cumsum((rest & 0xC0) != 0x80) - 1]
+    spans = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2)
+    ends = np.concatenate([[0], np.cumsum(spans[:, 1] - spans[:, 0])]).astype(np.int64)
+    words = pa.Array.from_buffers(
+        pa.large_string(), len(spans), [None, pa.py_buffer(ends), pa.py_buffer(data[inside])]
+    ).dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return Words(distinct, words.indices.to_numpy(), np.searchsorted(spans[:, 0], text_starts), spans, data, text_starts)
+
+
+def telling_parts(texts: list[str | None], toxic: np.ndarray, words: Words, parts: list[list[str]]) -> set[str]:
+    """Words and beginnings of words that occur in toxic texts far more often than chance allows among so many.
+
+    words: those of the texts; parts: the parts of each distinct word. Equal texts count once.
+    """
     counts = (Counter(), Counter())
-    for text, label in {text or "": int(x) for text, x in zip(texts, toxic, strict=True)}.items():
-        counts[label].update({p for w in set(text.split()) for p in parts_of(w)[:3]})
+    for i in {text or "": i for i, text in enumerate(texts)}.values():
+        own = np.unique(words.codes[words.first[i] : words.first[i + 1]])
+        counts[int(toxic[i])].update({p for w in own.tolist() for p in parts[w][:3]})
     share = max(toxic.mean(), 1e-9) if len(toxic) else 1.0
     least = np.log(len(counts[1]) + len(counts[0]) + 1) + 2
     telling = set()
@@ -120,15 +145,14 @@ def telling_parts(texts: list[str | None], toxic: np.ndarray) -> set[str]:
 
 def train(texts: list[str | None], toxic: np.ndarray) -> Chain:
     """Fit a chain to labelled texts by gradient steps on the likelihood of the words' states."""
-    telling = telling_parts(texts, toxic)
-    data, cuts, starts = _split(texts)
+    words = words_of(texts)
+    codes, parts = words.codes, [parts_of(word) for word in words.distinct]
     chain = Chain(np.zeros(BUCKETS), -4.0, np.zeros((2, 2)))
-    if len(cuts) < 2:
+    if not len(codes):
         return chain
-    words, codes = _codes(data, cuts)
-    parts = [parts_of(word) for word in words]
+    telling = telling_parts(texts, toxic, words, parts)
     is_telling = np.array([any(p in telling for p in own[:3]) for own in parts])
-    states = is_telling[codes] & np.repeat(toxic.astype(bool), np.diff(starts))
+    states = is_telling[codes] & np.repeat(toxic.astype(bool), np.diff(words.first))
     # Sequences with a toxic word, and as many times four without.
     whole = len(codes) // SEQUENCE * SEQUENCE
     if not whole:
@@ -191,18 +215,17 @@ def score(docs: DataFrame, chain: Chain, least: float = 0.5) -> DataFrame:
 
     def tagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, cuts, starts = _split(batch.column(1).to_pylist())
+            words = words_of(batch.column(1).to_pylist())
             scores, found = np.zeros(len(batch)), [[] for _ in range(len(batch))]
-            if len(cuts) > 1:
-                words, codes = _codes(data, cuts)
-                chances = marginals(chain.emissions(words)[codes], starts, chain.steps)
-                filled = np.flatnonzero(np.diff(starts))
-                scores[filled] = np.maximum.reduceat(chances, starts[:-1][filled])
+            if len(words.codes):
+                chances = marginals(chain.emissions(words.distinct)[words.codes], words.first, chain.steps)
+                filled = np.flatnonzero(np.diff(words.first))
+                scores[filled] = np.maximum.reduceat(chances, words.first[:-1][filled])
                 toxic = np.flatnonzero(chances >= least)
-                own = np.searchsorted(starts, toxic, "right") - 1
-                points = np.concatenate([[0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)])
-                base = points[cuts[starts[own]]]
-                for i, a, b in zip(own.tolist(), (points[cuts[toxic]] - base).tolist(), (points[cuts[toxic + 1]] - base).tolist(), strict=True):
+                own = np.searchsorted(words.first, toxic, "right") - 1
+                points = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+                places = points[words.spans[toxic]] - points[words.text_starts[own]][:, None]
+                for i, (a, b) in zip(own.tolist(), places.tolist(), strict=True):
                     found[i].append({"start": a, "end": b})
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array(found, spans)], names=["doc_id", "score", "spans"])
 
