@@ -1,9 +1,9 @@
 """Main text of web pages, without what surrounds the article.
 
 Pages are read as blocks of text. What an article element holds is content, and so is nothing that menus, notices,
-adverts and the like hold. Where markup doesn't tell, repetition does: the token streams of a host's pages are
-concatenated and their suffixes sorted, which brings equal runs together; long runs that occur on distinct pages are
-boilerplate and go, and the unique runs stay.
+adverts and the like hold. Where markup doesn't tell, repetition does: the suffixes of the token streams of all pages
+of a host are grouped by their first tokens, which brings equal runs together; runs that occur on distinct pages are
+boilerplate and go, and the unique ones stay.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from paddock.llm.frames import stored
 
 #: Tokens from which on a run that repeats counts as boilerplate.
 LEAST_RUN = 6
-#: Pages whose streams are sorted together; a host with more is dealt out at random over several such sets.
-PAGES_TOGETHER = 256
+#: An odd number by which hashes of words are mixed into one of their run.
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 CONTENT, BOILERPLATE, UNKNOWN = "+-?"
 
@@ -111,59 +111,30 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     return parser.blocks
 
 
-def repeated_tokens(tokens: np.ndarray, page: np.ndarray, run: int = LEAST_RUN) -> np.ndarray:
-    """Which tokens of concatenated streams lie in a run of at least `run` tokens that occurs on distinct pages.
+def run_codes(streams: list[list[str]], hosts: list[str]) -> list[np.ndarray]:
+    """For each stream of tokens, a 64-bit hash of the host and the next LEAST_RUN tokens at each place that has so many."""
+    tokens = pd.util.hash_array(np.array([token for stream in streams for token in stream], object))
+    ends = np.cumsum([0, *map(len, streams)])
+    n = max(0, len(tokens) - LEAST_RUN + 1)
+    codes = np.repeat(pd.util.hash_array(np.array(hosts, object)), np.diff(ends))[:n]
+    for k in range(LEAST_RUN):
+        codes = codes * _MIX + tokens[k : n + k]
+    return [codes[a : max(a, b - LEAST_RUN + 1)].view(np.int64) for a, b in zip(ends, ends[1:])]
 
-    tokens: a number for each; page: the page that it is on. The suffixes are sorted by their first `run` tokens,
-    doubling the length that is sorted by; equal neighbours then share a run.
-    """
-    n = len(tokens) - run + 1
-    covered = np.zeros(len(tokens), bool)
-    if n <= 0:
-        return covered
-    rank, length = np.unique(tokens, return_inverse=True)[1].astype(np.int64), 1
-    while length < run:
-        step = min(length, run - length)
-        both = rank[: len(rank) - step] * (rank.max() + 1) + rank[step:]
-        rank, length = np.unique(both, return_inverse=True)[1].astype(np.int64), length + step
-    inside = np.flatnonzero(page[:n] == page[run - 1 :])  # a run doesn't go on to the next page
-    suffixes = inside[np.argsort(rank[inside], kind="stable")]
-    if not len(suffixes):
-        return covered
-    first = np.flatnonzero(np.diff(rank[suffixes], prepend=-1))
-    pages = page[suffixes]
-    shared = np.minimum.reduceat(pages, first) != np.maximum.reduceat(pages, first)
-    starts = suffixes[np.repeat(shared, np.diff(np.append(first, len(suffixes))))]
-    for k in range(run):
-        covered[starts + k] = True
-    return covered
-
-
-def _main_texts(blocks: list[str]) -> list[str]:
-    """The main text of each page of a set; blocks: its lines, each a kind and a text."""
-    lines = [page.split("\n") if page else [] for page in blocks]
-    # Pages with the same surroundings and text are copies, which don't make each other boilerplate.
-    distinct = pd.factorize(pd.Series(blocks, dtype=object))[0]
-    words, page, place = [], [], []
-    for i, own in enumerate(lines):
-        for k, line in enumerate(own):
-            if line[0] != CONTENT:
-                found = line[1:].split(" ")
-                words += found
-                page += [distinct[i]] * len(found)
-                place += [(i, k)] * len(found)
-    unique: dict[tuple[int, int], list[str]] = {}
-    for word, at, again in zip(words, place, repeated_tokens(pd.factorize(np.array(words, object))[0], np.array(page, np.int64)), strict=True):
-        if not again:
-            unique.setdefault(at, []).append(word)
-    kept = []
-    for i, own in enumerate(lines):
-        texts = (
-            line[1:] if line[0] == CONTENT else " ".join(unique.get((i, k), [])) if line[0] == UNKNOWN else ""
-            for k, line in enumerate(own)
-        )
-        kept.append(" ".join(text for text in texts if text))
-    return kept
+
+def _tokens(blocks: str) -> list[str]:
+    """The token stream of a page's lines, each a kind and a text, without its content."""
+    return [token for line in blocks.split("\n") if line and line[0] != CONTENT for token in line[1:].split(" ")]
+
+
+def _unique_text(blocks: str, runs: list[int], repeated: list[int] | None) -> str:
+    """The tokens of a page without content that lie in none of the repeated runs."""
+    tokens = np.array(_tokens(blocks), object)
+    unknown = np.repeat(*np.array([(line[0] == UNKNOWN, line.count(" ") + 1) for line in blocks.split("\n")]).T).astype(bool)
+    starts = np.flatnonzero(np.isin(np.array(runs, np.int64), np.array(repeated or [], np.int64)))
+    for k in range(LEAST_RUN):
+        unknown[starts + k] = False
+    return " ".join(tokens[unknown])
 
 
 def main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -175,18 +146,34 @@ def main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     def parse(batches):
         for batch in batches:
             blocks = ["\n".join(kind + text for kind, text in page_blocks(html)) for html in batch.column(3).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(blocks, pa.string())], names=["page_id", "url", "host", "blocks"])
-
-    def clean(group: pd.DataFrame) -> pd.DataFrame:
-        return group[["page_id", "url"]].assign(text=_main_texts(group["blocks"].tolist()))
+            is_open = ["\n" + UNKNOWN in "\n" + page for page in blocks]
+            texts = [None if o else " ".join(x[1:] for x in page.split("\n") if x[:1] == CONTENT) for page, o in zip(blocks, is_open, strict=True)]
+            runs = run_codes([_tokens(page) for page in blocks], batch.column(2).to_pylist())
+            # Pages with the same surroundings and text are copies, which don't make each other boilerplate.
+            copies = pd.util.hash_array(np.array(blocks, object)).view(np.int64)
+            unclear = pa.array([page if o else None for page, o in zip(blocks, is_open, strict=True)], pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(texts, pa.string()), unclear, pa.array(copies), pa.array(runs, pa.list_(pa.int64()))],
+                names=["page_id", "url", "text", "blocks", "copy", "runs"],
+            )
+
+    def clean(batches):
+        for batch in batches:
+            texts = [_unique_text(*row) for row in zip(*(column.to_pylist() for column in batch.columns[2:]), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    pages = pages.select("page_id", "url", host.alias("host"), "html")
-    large = pages.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / PAGES_TOGETHER).cast("int").alias("sets")).filter("sets > 1")
-    large = stored(spark, large, "large-hosts")
-    one_of = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("sets", F.lit(1)))
-    blocks = pages.mapInArrow(parse, "page_id long, url string, host string, blocks string")
-    return (
-        blocks.join(large, "host", "left").select("page_id", "url", "blocks", "host", one_of.alias("set"))
-        .groupBy("host", "set").applyInPandas(clean, "page_id long, url string, text string")
+    parsed = pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(
+        parse, "page_id long, url string, text string, blocks string, copy long, runs array<long>"
+    )
+    parsed = stored(spark, parsed.withColumn("row", F.monotonically_increasing_id()), "page-blocks")
+    spread = parsed.select("copy", F.explode("runs").alias("run")).groupBy("run").agg(F.min("copy").alias("a"), F.max("copy").alias("b"))
+    # Written first: with its size known, Spark can split the pages that share a common run over several tasks.
+    repeated = stored(spark, spread.filter("a != b").select("run"), "repeated-runs")
+    unclear = parsed.filter(F.col("blocks").isNotNull())
+    own = unclear.select("row", F.explode(F.array_distinct("runs")).alias("run")).join(repeated, "run", "left_semi")
+    own = own.groupBy("row").agg(F.collect_list("run").alias("repeated"))
+    cleaned = unclear.join(own, "row", "left").select("page_id", "url", "blocks", "runs", "repeated")
+    return parsed.filter(F.col("blocks").isNull()).select("page_id", "url", "text").union(
+        cleaned.mapInArrow(clean, "page_id long, url string, text string")
     )

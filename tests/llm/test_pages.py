@@ -41,15 +41,26 @@ def test_article_text_without_surroundings():
     assert web_text.page_blocks(None) == []
 
 
-def test_repeated_runs_equal_a_plain_search():
+def test_repeated_runs_equal_a_plain_search(spark):
     rng = np.random.default_rng(2)
-    tokens, page = rng.integers(0, 3, 300), np.sort(rng.integers(0, 12, 300))
+    streams = [[f"w{x}" for x in rng.integers(0, 3, rng.integers(1, 50))] for _ in range(12)]
     runs = {}
-    for i in range(295):
-        if page[i] == page[i + 5]:
-            runs.setdefault(tuple(tokens[i : i + 6]), []).append(i)
-    expected = {i + k for starts in runs.values() if len({page[i] for i in starts}) > 1 for i in starts for k in range(6)}
-    assert set(np.flatnonzero(web_text.repeated_tokens(tokens, page, 6))) == expected
+    for page, tokens in enumerate(streams):
+        for i in range(len(tokens) - 5):
+            runs.setdefault(tuple(tokens[i : i + 6]), []).append((page, i))
+    repeated = {(page, i + k) for starts in runs.values() if len({page for page, _ in starts}) > 1 for page, i in starts for k in range(6)}
+    expected = {page: " ".join(x for i, x in enumerate(tokens) if (page, i) not in repeated) for page, tokens in enumerate(streams)}
+    pages = [(page, "http://h/", f"<div>{' '.join(tokens[:9])}</div>{' '.join(tokens[9:])}", "t") for page, tokens in enumerate(streams)]
+    assert {r.page_id: r.text for r in web_text.main_text(spark, spark.createDataFrame(pages, SCHEMA)).collect()} == expected
+    assert len(repeated) > 50 and any(expected.values())
+
+
+def test_text_on_few_pages_of_a_large_host_goes_too(spark):
+    pages = [(i, f"http://h/{i}", f"<p>own{i}<p>" + " ".join(f"shared{i // 2}x{k}" for k in range(8)) * (i < 40), "t") for i in range(3000)]
+    pages += [(3000, "http://other/", "<p>own3000<p>" + " ".join(f"shared0x{k}" for k in range(8)), "t")]
+    found = {r.page_id: r.text for r in web_text.main_text(spark, spark.createDataFrame(pages, SCHEMA)).collect()}
+    assert found.pop(3000) == "own3000 " + " ".join(f"shared0x{k}" for k in range(8))
+    assert found == {i: f"own{i}" for i in range(3000)}
 
 
 def test_repeated_text_goes_where_markup_does_not_tell(spark):
