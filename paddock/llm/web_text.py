@@ -9,6 +9,8 @@ boilerplate and go, and the unique ones stay.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Collection
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,8 +27,10 @@ LEAST_RUN = 6
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 CONTENT, BOILERPLATE, UNKNOWN = "+-?"
+#: Marks an element that holds no text.
+NO_TEXT = ""
 
-_NEVER_TEXT = {"script", "style", "noscript", "template", "head", "iframe", "object", "svg", "math"}
+_NEVER_TEXT = {"script", "style", "noscript", "template", "head", "title", "iframe", "object", "svg", "math"}
 _AROUND = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea"}
 _AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav\w*|breadcrumbs?|header|footer|cookies?|consent|notices?|"
@@ -39,58 +43,112 @@ _INLINE = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 
+#: What may stand in a head; anything else ends it.
+_IN_HEAD = set("html head base link meta noscript script style template title".split())
+_ENDS_P = set(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+_OF_TABLE = set("caption colgroup tbody td tfoot th thead tr".split())
+#: Elements past which no end tag reaches, but for those of tables and articles.
+_CLOSED = {"table", "td", "th", "caption", "template", "object", "button", "article", "main"}
+_AROUND_ITEMS = _CLOSED | set("ul ol menu dl section nav aside header footer form fieldset blockquote details figure dialog".split())
+#: For start tags, the elements without end tag that they end, and those past which they don't reach.
+_ENDED_BY = {
+    "li": ({"li"}, _AROUND_ITEMS), "dt": ({"dt", "dd"}, _AROUND_ITEMS), "dd": ({"dt", "dd"}, _AROUND_ITEMS),
+    "td": ({"td", "th", "caption", "colgroup"}, {"tr", "table", "template"}), "th": ({"td", "th", "caption", "colgroup"}, {"tr", "table", "template"}),
+    "tr": ({"tr", "caption", "colgroup"}, {"table", "template"}),
+    **dict.fromkeys(("tbody", "thead", "tfoot", "colgroup"), (_OF_TABLE, {"table", "template"})),
+}
+
+
 class _Blocks(HTMLParser):
-    """Collects a page's blocks as (kind, text)."""
+    """Collects a page's blocks as (kind, text). Elements end where HTML lets their end tags be left out."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, str]] = []
         self.text: list[str] = []
-        self.articles = 0
-        self.inside: list[list] = []  # open elements without content: tag, how many of that tag are open, whether it has text
+        self.tags: list[str] = []  # open elements
+        self.marks: list[str] = []  # for each, what it says about its text: a kind or NO_TEXT
+        self.n_open: defaultdict[str, int] = defaultdict(int)  # how many of each tag and of each mark are open
 
     def _end_block(self) -> None:
+        if not self.text:
+            return
         if text := " ".join("".join(self.text).split()):
-            kind = BOILERPLATE if self.inside else CONTENT if self.articles else UNKNOWN
+            kind = BOILERPLATE if self.n_open[BOILERPLATE] else CONTENT if self.n_open[CONTENT] else UNKNOWN
             self.blocks.append((kind, text))
         self.text.clear()
 
+    def _remove(self, first: int, end: int | None = None) -> None:
+        """End the open elements from place `first` to `end`."""
+        marks = self.marks[first:end]
+        if marks.count(UNKNOWN) < len(marks):
+            self._end_block()
+        for name in self.tags[first:end] + marks:
+            self.n_open[name] -= 1
+        del self.tags[first:end], self.marks[first:end]
+
+    def _end(self, tags: set[str], bounds: Collection[str] = ()) -> bool:
+        """End the innermost open element of some tags and all in it, unless it lies around one of `bounds`."""
+        for at in range(len(self.tags) - 1, -1, -1):
+            if self.tags[at] in tags:
+                self._remove(at)
+                return True
+            if self.tags[at] in bounds:
+                break
+        return False
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.tags and self.tags[-1] == "head" and tag not in _IN_HEAD):
+            self._end({"head"})
         if tag == "br":
             self.text.append(" ")
-        if tag in _VOID:
-            return
-        if tag not in _INLINE:
+        if tag not in _INLINE and (tag not in _VOID or tag == "hr"):
             self._end_block()
-        if self.inside and self.inside[-1][0] == tag:
-            self.inside[-1][1] += 1
+        if tag in _ENDED_BY:
+            while self._end(*_ENDED_BY[tag]):
+                pass
+        if tag in _ENDS_P and self.n_open["p"]:
+            self._end({"p"}, _CLOSED)
+        if tag in _VOID:
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        around = tag in _AROUND and not (tag == "header" and self.articles)
-        if tag in _NEVER_TEXT or around or (tag not in ("html", "body", "article", "main") and _AROUND_NAMES.search(names)):
+        mark = UNKNOWN
+        if tag in _NEVER_TEXT:
+            mark = NO_TEXT
+        elif tag in ("article", "main"):
+            mark = CONTENT
+        elif (tag in _AROUND and not (tag == "header" and self.n_open[CONTENT])) or (tag not in ("html", "body") and _AROUND_NAMES.search(names)):
+            mark = BOILERPLATE
+        if mark != UNKNOWN:
             self._end_block()
-            self.inside.append([tag, 1, tag not in _NEVER_TEXT])
-        elif tag in ("article", "main") and not self.inside:
-            self.articles += 1
+        self.tags.append(tag)
+        self.marks.append(mark)
+        self.n_open[tag] += 1
+        self.n_open[mark] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self._end_block()
-        open_tags = [x[0] for x in self.inside]
-        if tag in open_tags:
-            at = len(open_tags) - 1 - open_tags[::-1].index(tag)
-            self._end_block()
-            del self.inside[at + 1 :]
-            self.inside[at][1] -= 1
-            if not self.inside[at][1]:
-                self.inside.pop()
-        elif tag in ("article", "main") and not self.inside:
-            self.articles = max(0, self.articles - 1)
-        elif tag == "body":
-            self.inside.clear()
+        if tag == "body":
+            for at in range(len(self.tags) - 1, -1, -1):
+                if self.marks[at] != CONTENT:
+                    self._remove(at, at + 1)
+        elif not self.n_open[tag]:
+            return
+        elif tag not in _INLINE:
+            self._end({tag}, () if tag in ("article", "main") else {"table", "template", "article", "main"} if tag in _OF_TABLE else _CLOSED)
+        else:
+            at = len(self.tags) - 1 - self.tags[::-1].index(tag)
+            # Blocks that were opened in it stay open.
+            self._remove(at, None if _INLINE.issuperset(self.tags[at:]) else at + 1)
 
     def handle_data(self, data: str) -> None:
-        if not self.inside or self.inside[-1][2]:
+        if self.tags and self.tags[-1] == "head" and data.strip():
+            self._end({"head"})
+        if not self.n_open[NO_TEXT]:
             self.text.append(data)
 
     def close(self) -> None:

@@ -41,6 +41,24 @@ def test_article_text_without_surroundings():
     assert web_text.page_blocks(None) == []
 
 
+@pytest.mark.parametrize("html", [
+    "<html><head><title>T</title><meta charset=utf-8><body><article>one<p>two</article>",
+    "<title>T</title><article>one<p>two</article>",
+    "<head><title>T</title><noscript><img src=x></noscript><link rel=x><article>one<p>two</article>",
+    "<article><p class=ad>buy<p>one<p>two</article>",
+    "<article><p class=ad>buy <span class=x>now<div>one</div><p>two</article>",
+    "<article><ul><li class=share>post<li>one<li>two</ul></article>",
+    "<article><ul><li class=share>post<ul><li>it</ul><li>one</ul>two</article>",
+    "<article>one<ul><li>two<li class=share>post</ul></article>",
+    "<article><div>one<p class=ad>buy</div>two</article>",
+    "<article><dl><dt class=ad>buy<dd>one<dt>two</dl></article>",
+    "<article><table><tr class=ad><td>buy<tr><td class=ad>buy<td>one<tbody><tr><td>two</table></article>",
+    "<div><article>one</div><p>two</article></div>end",
+])
+def test_elements_end_without_their_end_tags(html):
+    assert " ".join(text for kind, text in web_text.page_blocks(html) if kind == web_text.CONTENT) == "one two"
+
+
 def test_repeated_runs_equal_a_plain_search(spark):
     rng = np.random.default_rng(2)
     streams = [[f"w{x}" for x in rng.integers(0, 3, rng.integers(1, 50))] for _ in range(12)]
