@@ -35,8 +35,12 @@ RULES = (
     Rule("assign", 1, r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", 1, r"[0-9a-f]{32,}"),
-    # The whole key up to its last line; only the first line where that is missing.
-    Rule("private_key", 2, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:[A-Za-z0-9+/=\\\s:,-]{0,20000}?-----END [A-Z ]{0,40}PRIVATE KEY-----)?"),
+    # The whole key up to its last line, or to the next key where that is missing; only the first line without either.
+    Rule(
+        "private_key", 3,
+        r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:(?:(?!-----(?:BEGIN|END) [A-Z ]{0,40}PRIVATE KEY-----)[A-Za-z0-9+/=\\\s:,-])*+"
+        r"(?:-----END [A-Z ]{0,40}PRIVATE KEY-----|(?=-----BEGIN )))?",
+    ),
     Rule("code_host", 1, r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
