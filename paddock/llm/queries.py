@@ -85,10 +85,10 @@ def fingerprint_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all web pages as WARC archives, read these back and describe each page's record."""
+    """Write all web pages as WARC archives, read these back, check the payloads and describe each page's record."""
     path = fresh_folder(spark, "web-archives")
     warc.write_warc(_read(spark, tables_dir, "pages"), path)
-    return warc.read_warc(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return warc.checked(warc.read_warc(spark, path)).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

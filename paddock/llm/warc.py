@@ -109,17 +109,25 @@ def records(archive: bytes) -> Iterator[dict]:
             raise ValueError(f"the record at byte {start} has {len(block)} of {size} bytes")
         http, _, payload = bytes(block).partition(b"\r\n\r\n")
         number = {k: int(v[10:-1]) for k, v in fields.items() if v.startswith("<urn:page:")}
+        length = int(re.search(rb"Content-Length: (\d+)", http)[1])
         digest, revisit = fields["WARC-Payload-Digest"].removeprefix("sha256:"), fields["WARC-Type"] == "revisit"
         yield {
             "page_id": number.get("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
-            "refers_to": number.get("WARC-Refers-To"), "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
+            "refers_to": number.get("WARC-Refers-To"), "payload_bytes": length,
             "payload_digest": digest, "payload": None if revisit else payload,
-            "intact": None if revisit else hashlib.sha256(payload).hexdigest() == digest,
+            "intact": None if revisit else len(payload) == length and hashlib.sha256(payload).hexdigest() == digest,
         }
 
 
+def checked(records: DataFrame) -> DataFrame:
+    """The records of `read_warc`; reading the digest of a payload that doesn't have it is an error."""
+    error = F.raise_error(F.concat(F.lit("the payload doesn't have its digest: page "), F.coalesce(F.col("page_id").cast("string"), F.lit("without id"))))
+    damaged = ~F.coalesce("intact", F.lit(True))
+    return records.withColumn("payload_digest", F.when(damaged, error.cast("string")).otherwise(F.col("payload_digest")))
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the archives in a folder (see RECORDS); `intact`: the stored payload has its digest.
+    """All records of the archives in a folder (see RECORDS); `intact`: the stored payload has its digest and length.
 
     A task holds one compressed archive at a time. A revisit has neither payload nor `intact`.
     """

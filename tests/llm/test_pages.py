@@ -2,11 +2,12 @@
 
 import gzip
 import hashlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from paddock.llm import warc, web_text
+from paddock.llm import queries, warc, web_text
 
 SCHEMA = "page_id long, url string, html string, text string"
 
@@ -33,6 +34,22 @@ def test_damaged_archive_is_reported():
         list(warc.records(gzip.compress(b"WARC/1.1\r\nContent-Length: 9\r\n\r\n123456789")[:-12]))
 
 
+def test_payload_without_its_digest_is_an_error(spark, tmp_path, monkeypatch):
+    # The archive is damaged on purpose: its second payload has the digest of the first.
+    write = warc.write_warc
+
+    def write_damaged(pages, path):
+        write(pages.filter("page_id = 1"), path)
+        digest = hashlib.sha256(b"one").hexdigest()
+        (Path(path) / "part-damaged").write_bytes(warc._member(2, "u", b"two", digest, None, "2020-01-01T00:00:00Z"))
+
+    spark.createDataFrame([(1, "u", "one", "t"), (2, "u", "two", "t")], SCHEMA).write.parquet(str(tmp_path / "pages.parquet"))
+    assert {r.payload_bytes for r in queries.archive_pages(spark, str(tmp_path)).collect()} == {3}
+    monkeypatch.setattr(warc, "write_warc", write_damaged)
+    with pytest.raises(Exception, match="doesn't have its digest: page 2"):
+        queries.archive_pages(spark, str(tmp_path)).collect()
+
+
 def test_article_text_without_surroundings():
     html = """<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li>Home</ul></nav><div class="cookie-notice">We <b>use</b></div>
     <article><h1>A &amp; B</h1><p>one<br>two <i>th</i>ree<p>four<aside>no</aside><div id="comments"><div>me</div>too</div></article><footer>end</footer>"""
