@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm import minhash, mixing, packing, quality, secrets, simhash, token_files, toxicity, warc, web_text
+from paddock.llm import minhash, mixing, packing, quality, repeats, secrets, simhash, token_files, toxicity, warc, web_text
 from paddock.llm.frames import key_range, stored
 from paddock.session import fresh_folder, table_path
 
@@ -136,3 +136,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score(docs, chain).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
     )
+
+
+def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 100 bytes that start earlier in the corpus."""
+    kept = repeats.remove_repeats(spark, _read(spark, tables_dir, "documents"))
+    n_removed = F.col("n_bytes") - F.octet_length("kept")
+    return kept.select(
+        "doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
