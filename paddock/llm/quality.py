@@ -4,7 +4,8 @@ The outlier test estimates the centre and covariance of transformed statistics b
 determinant: starting from the documents nearest the medians, each step takes the mean and covariance of the
 chosen documents, then chooses those with the smallest Mahalanobis distances, which never raises the determinant.
 Documents far from the centre by that measure are rejected. So what is usual in one source doesn't count against
-its documents, and the outliers themselves, up to a quarter of a group, don't shift the measure.
+its documents, and the outliers themselves, up to a quarter of a group, don't shift the measure. A group's estimate
+is drawn towards that of its language, the more the fewer documents it has.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from paddock.llm.frames import BLANKS, named, stored, words
 #: Share of each group's documents that carries the estimate.
 CORE = 0.75
 STEPS = 4
-#: Groups with fewer documents are judged with those of their language.
-LEAST_GROUP = 200
+#: Number of documents from which a group's own estimate outweighs that of its language.
+EVEN_GROUP = 200
 #: A standard deviation that every statistic has at least, so that one which hardly varies rejects nothing by itself.
 LEAST_DEVIATION = 0.03
 #: Squared Mahalanobis distance from which a document is rejected.
@@ -112,17 +113,29 @@ def _distance(p: int) -> Column:
 
 
 def _estimate(core: DataFrame, p: int) -> DataFrame:
-    """Mean and Cholesky factor of the covariance of each group's chosen rows."""
-    table = core.groupBy("group").agg(
+    """Mean and Cholesky factor of the covariance of each group's chosen rows, drawn towards those of its language."""
+    pairs = [(i, j) for i in range(p) for j in range(i + 1)]
+    table = core.groupBy("group", "language").agg(
+        F.count(F.lit(1)).alias("n"),
         *[F.avg(f"x{i}").alias(f"m{i}") for i in range(p)],
-        *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in range(p) for j in range(i + 1)],
+        *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in pairs],
     )
-    for i in range(p):
-        for j in range(i + 1):
-            rest = F.col(f"c{i}{j}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
-            entry = F.sqrt(F.greatest(rest, F.lit(0.0)) + LEAST_DEVIATION**2) if i == j else rest / F.col(f"l{j}{j}")
-            table = table.withColumn(f"l{i}{j}", entry)
-    return table.select("group", *[f"m{i}" for i in range(p)], *[f"l{i}{j}" for i in range(p) for j in range(i + 1)])
+
+    def over_all(value: Column) -> Column:
+        return F.sum(value * F.col("n")) / F.sum("n")
+
+    whole = table.groupBy("language").agg(
+        *[over_all(F.col(f"m{i}")).alias(f"wm{i}") for i in range(p)],
+        *[over_all(F.col(f"c{i}{j}") + F.col(f"m{i}") * F.col(f"m{j}")).alias(f"wc{i}{j}") for i, j in pairs],
+    ).withColumns({f"wc{i}{j}": F.col(f"wc{i}{j}") - F.col(f"wm{i}") * F.col(f"wm{j}") for i, j in pairs})
+    own = F.col("n") / (F.col("n") + EVEN_GROUP)
+    names = [f"m{i}" for i in range(p)] + [f"c{i}{j}" for i, j in pairs]
+    table = table.join(whole, "language").withColumns({x: own * F.col(x) + (1 - own) * F.col(f"w{x}") for x in names})
+    for i, j in pairs:
+        rest = F.col(f"c{i}{j}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
+        entry = F.sqrt(F.greatest(rest, F.lit(0.0)) + LEAST_DEVIATION**2) if i == j else rest / F.col(f"l{j}{j}")
+        table = table.withColumn(f"l{i}{j}", entry)
+    return table.select("group", *[f"m{i}" for i in range(p)], *[f"l{i}{j}" for i, j in pairs])
 
 
 def judge(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -138,12 +151,7 @@ def judge(spark: SparkSession, docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = stored(spark, counted.withColumn("base_failed", failed).withColumns(features), "text-statistics")
 
-    # Groups whose members pass the fixed limits are measured; the small ones of a language together.
-    sizes = rows.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
-    own = F.struct("lang", F.when(F.col("n") >= LEAST_GROUP, F.col("source")).alias("source"), (F.col("n") >= LEAST_GROUP).alias("alone"))
-    groups = stored(spark, sizes.select("lang", "source", F.xxhash64(own).alias("group")), "document-groups")
-    same = groups.select(F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), "group")
-    rows = rows.join(same, F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source"))).drop("g_lang", "g_source")
+    rows = rows.withColumns({"group": F.xxhash64(F.struct("lang", "source")), "language": F.xxhash64("lang")})
     sound = rows.filter(~F.col("base_failed"))
 
     def nearest(measured: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm import minhash, mixing, packing, quality, repeats, secrets, simhash, token_files, toxicity, warc, web_text
+from paddock.llm import minhash, mixing, packing, phrases, quality, repeats, secrets, simhash, token_files, toxicity, warc, web_text
 from paddock.llm.frames import key_range, stored
 from paddock.session import fresh_folder, table_path
 
@@ -146,3 +146,8 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words go together most."""
+    return phrases.collocations(spark, _read(spark, tables_dir, "documents"))

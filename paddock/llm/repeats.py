@@ -1,8 +1,8 @@
 """Removal of long passages that documents repeat, exact to the byte.
 
-Equal passages of WINDOW bytes hold the same anchor: the stretch of ANCHOR bytes in them with the
-smallest hash. So a text is cut into pieces, each the windows in a row that share one anchor, and only
-pieces with equal anchors can repeat each other. Most anchors occur once. Of equal pieces the earliest
+Equal passages of WINDOW bytes hold the same anchor in the same place: the first stretch of ANCHOR bytes in
+them with the smallest hash. So a text is cut into pieces, each the windows in a row that share one anchor,
+and only pieces with equal anchors can repeat each other. Most anchors occur once. Of equal pieces the earliest
 stands for all; where different pieces share an anchor, a suffix array over them finds the windows that
 occur earlier.
 
@@ -24,11 +24,10 @@ from paddock.llm.frames import stored
 from paddock.llm.suffix_array import suffix_array
 
 WINDOW = 100
-ANCHOR = 48
-#: Windows that can share an anchor in a row, and the most in one piece.
-SPREAD = WINDOW - ANCHOR + 1
+#: Anchors that find texts to compare, and longer ones that tell these texts apart.
+ANCHOR, LONG_ANCHOR = 48, 88
 #: Bytes of text that are cut into pieces at a time; longer texts are cut in turn.
-TEXT_BYTES = 2_000_000
+TEXT_BYTES = 500_000
 #: Symbols in one suffix array, about 250 bytes each, but for a single anchor with more.
 SYMBOLS = 200_000
 #: Different pieces of one anchor that one task may hold; the windows of further ones are grouped by Spark.
@@ -38,7 +37,9 @@ VARIANTS = 3_000
 NO_ID = -(2**63)
 
 _PLACE = [("id", pa.int64()), ("version", pa.int32()), ("start", pa.int64()), ("n", pa.int32())]
-_PACKED = pa.schema([("bucket", pa.int32()), ("is_copy", pa.bool_()), *[(x, pa.binary()) for x in ("id", "version", "start", "n", "anchor", "piece", "loops")]])
+#: How numbers are packed.
+_KINDS = {"id": np.int64, "version": np.int32, "start": np.int64, "n": np.int32, "anchor": np.uint64, "piece": np.uint64}
+_PACKED = pa.schema([("bucket", pa.int32()), ("is_copy", pa.bool_()), *[(x, pa.binary()) for x in _KINDS]])
 _FOUND = pa.schema([*_PLACE, ("anchor", pa.int64()), ("variants", pa.int32())])
 _PIECES = pa.schema([*_PLACE, ("anchor", pa.int64()), ("piece", pa.binary())])
 
@@ -48,47 +49,43 @@ def _mixed(h: np.ndarray, follows: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _anchor_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ANCHOR bytes from each place on."""
+def _hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the `size` bytes from each place on."""
     h, n = _mixed(data.astype(np.uint64) + np.uint64(1), np.uint64(0)), 1
-    while n < ANCHOR:
-        step = min(n, ANCHOR - n)
+    while n < size:
+        step = min(n, size - n)
         h, n = _mixed(h[:-step], h[step:]), n + step
     return h * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _sliding(h: np.ndarray, least_or_most: np.ufunc) -> np.ndarray:
-    """The least or most of the SPREAD values from each place on."""
-    n = 1
-    while n < SPREAD:
-        step = min(n, SPREAD - n)
-        h, n = least_or_most(h[:-step], h[step:]), n + step
-    return h
+def _pieces(data: np.ndarray, starts: np.ndarray, size: int) -> dict[str, np.ndarray]:
+    """All pieces of texts in a row, for anchors of `size` bytes; starts has one more entry than texts.
 
-
-def _pieces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """First window, number of windows, anchor, hash and `loops` of all pieces of texts in a row.
-
-    starts has one more entry than texts. A piece loops if it holds its anchor twice, so that its own windows can be equal.
+    Gives each piece's text, first window in it, number of windows, anchor and where that lies in `data`, and a hash of
+    the piece. No two windows of a piece are equal, since each has its anchor in another place.
     """
-    h = _anchor_hashes(data)
-    anchors = _sliding(h, np.minimum)
-    first = np.union1d(np.flatnonzero(np.diff(anchors)) + 1, starts[starts < len(anchors)])
-    n = np.diff(np.append(first, len(anchors)))
-    # Text that repeats itself can keep an anchor for longer.
-    parts = -(-n // SPREAD)
-    within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    first, end = np.repeat(first, parts) + within * SPREAD, np.repeat(first + n, parts)
-    end = np.minimum(np.minimum(end, first + SPREAD), starts[np.searchsorted(starts, first, "right")] - WINDOW + 1)
-    first, end = first[end > first], end[end > first]
-    last = end - 1 + WINDOW - ANCHOR  # of the hashes that lie in the piece; these four cover it
+    h, n = _hashes(data, size), 1
+    least, spread = h, WINDOW - size + 1  # anchors that could be the least of a window, and windows that can share it
+    while n < spread:
+        step = min(n, spread - n)
+        least, n = np.minimum(least[:-step], least[step:]), n + step
+    new = np.ones(len(least), bool)
+    new[1:] = (least[1:] != least[:-1]) | (least[:-1] == h[: len(least) - 1])  # right after an anchor another one counts
+    new[starts[starts < len(least)]] = True
+    first = np.flatnonzero(new)
+    end = np.append(first[1:], len(least))
+    text = np.searchsorted(starts, first, "right") - 1
+    end = np.minimum(end, starts[text + 1] - WINDOW + 1)
+    whole = end > first
+    first, end, text = first[whole], end[whole], text[whole]
+    last = end - 1 + WINDOW - size  # of the hashes that lie in the piece; these four cover it
     piece = _mixed(h[first], (end - first).astype(np.uint64))
-    for at in (first + ANCHOR, np.minimum(first + 2 * ANCHOR, last), last):
+    for at in (np.minimum(first + size, last), np.minimum(first + 2 * size, last), last):
         piece = _mixed(piece, h[at])
-    places = np.flatnonzero(h == _sliding(np.pad(anchors, SPREAD - 1), np.maximum))  # of all anchors
-    twice = places[:-1][h[places[:-1]] == h[places[1:]]]
-    loops = np.searchsorted(twice, first) < np.searchsorted(twice, end + SPREAD)
-    return first, end - first, anchors[first], piece, loops
+    place = end - 1
+    while (other := h[place] != least[first]).any():
+        place = place + other
+    return {"text": text, "start": first - starts[text], "n": end - first, "anchor": least[first], "place": place, "piece": piece}
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -119,10 +116,9 @@ def _cut(buckets: int):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, starts, ids, versions, at in _texts(batches):
-            first, n, anchor, piece, loops = _pieces(data, starts)
-            text = np.searchsorted(starts, first, "right") - 1
-            table = {"id": ids[text], "version": versions[text], "start": first - starts[text] + at[text], "n": n}
-            table |= {"anchor": anchor, "piece": piece, "loops": loops}
+            table = _pieces(data, starts, ANCHOR)
+            text = table["text"]
+            table |= {"id": ids[text], "version": versions[text], "start": table["start"] + at[text]}
             copies = _later_copies(table)
             rows = list(_packed(_runs({k: v[copies] for k, v in table.items()}), True, buckets))
             rows += _packed({k: v[~copies] for k, v in table.items()}, False, buckets)
@@ -135,7 +131,7 @@ def _cut(buckets: int):
 def _packed(table: dict[str, np.ndarray], are_copies: bool, buckets: int) -> Iterator[dict]:
     bucket = ((table["anchor"] >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    table = {k: v[order].astype(_WIDTHS.get(k, v.dtype)) for k, v in table.items()}
+    table = {k: table[k][order].astype(kind) for k, kind in _KINDS.items()}
     ends = np.cumsum(np.bincount(bucket, minlength=1))
     for b in np.unique(bucket):
         hi = ends[b]
@@ -143,30 +139,31 @@ def _packed(table: dict[str, np.ndarray], are_copies: bool, buckets: int) -> Ite
         yield {"bucket": int(b), "is_copy": are_copies, **{k: v[lo:hi].tobytes() for k, v in table.items()}}
 
 
-#: How numbers are packed; the others as they are.
-_WIDTHS = {"start": np.dtype(np.int64), "n": np.dtype(np.int32)}
-
-
-def _unpacked(table: pa.Table, kinds: dict[str, type]) -> dict[str, np.ndarray]:
-    return {k: np.frombuffer(b"".join(table.column(k).to_pylist()), kind) for k, kind in kinds.items()}
+def _unpacked(table: pa.Table) -> dict[str, np.ndarray]:
+    return {k: np.frombuffer(b"".join(table.column(k).to_pylist()), kind) for k, kind in _KINDS.items()}
 
 
 def _later_copies(table: dict[str, np.ndarray]) -> np.ndarray:
     """Which pieces occur earlier as well; the same place in equal rows is no copy."""
-    order = np.lexsort([table[x] for x in ("start", "version", "id", "piece", "anchor")])
-    same = np.ones(len(order), bool)
-    for k in ("anchor", "piece"):
-        same[1:] &= table[k][order[1:]] == table[k][order[:-1]]
-    same[:1] = False
-    heads = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-    moved = np.zeros(len(order), bool)
-    for k in ("id", "version", "start"):
-        moved |= table[k][order] != table[k][order[heads]]
-    found = np.empty(len(order), bool)
-    found[order] = same & moved
+    both = _mixed(table["anchor"], table["piece"])
+    order = np.argsort(both)
+    same = both[order][1:] == both[order][:-1]
+    several = order[np.append(same, False) | np.append(False, same)]
+    order = several[np.lexsort([table[x][several] for x in ("start", "version", "id")] + [both[several]])]
+    new = np.diff(both[order], prepend=~both[order[:1]]) != 0
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    found = np.zeros(len(both), bool)
+    found[order] = np.any([table[k][order] != table[k][first] for k in ("id", "version", "start")], axis=0)
     return found
 
 
+def _shared(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where anchors stand that occur several times, and how often they do."""
+    _, number, times = np.unique(anchors, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(times[number] > 1)
+    return shared, times[number[shared]]
+
+
 def _runs(table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Join pieces that follow each other in a document."""
     if not len(table["n"]):
@@ -181,108 +178,101 @@ def _runs(table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
 
 def _compare(packed: pa.Table) -> pa.Table:
     """Of one bucket of anchors: pieces that repeat earlier ones (without anchor), and those whose texts must be compared."""
-    kinds = {"id": np.int64, "version": np.int32, "start": np.int64, "n": np.int32, "anchor": np.uint64, "piece": np.uint64, "loops": np.bool_}
     is_copy = packed.column("is_copy").combine_chunks()
-    copies = _unpacked(packed.filter(is_copy), kinds)
-    table = _unpacked(packed.filter(pc.invert(is_copy)), kinds)
-    _, number, times = np.unique(table["anchor"], return_inverse=True, return_counts=True)
-    shared = (times[number] > 1) | table["loops"]
-    table = {k: v[shared] for k, v in table.items()}
+    copies = _unpacked(packed.filter(is_copy))
+    table = _unpacked(packed.filter(pc.invert(is_copy)))
     later = _later_copies(table)
     single = {k: v[~later] for k, v in table.items()}
-    order = np.lexsort([single["piece"], single["anchor"]])
-    single = {k: v[order] for k, v in single.items()}
-    # Equal rows of a table send the same piece twice.
-    new = np.ones(len(order), bool)
-    new[1:] = (single["anchor"][1:] != single["anchor"][:-1]) | (single["piece"][1:] != single["piece"][:-1])
-    single = {k: v[new] for k, v in single.items()}
-    _, number, variants = np.unique(single["anchor"], return_inverse=True, return_counts=True)
-    variants = variants[number]
-    unclear = (variants > 1) | single["loops"]
-    asked = {k: v[unclear] for k, v in single.items()}
-    columns = {k: np.concatenate([copies[k], table[k][later], asked[k]]) for k in ("id", "version", "start", "n")}
-    n_copies = len(copies["n"]) + int(later.sum())
-    anchor = pa.array(np.concatenate([np.zeros(n_copies, np.int64), asked["anchor"].view(np.int64)]), mask=np.arange(len(columns["n"])) < n_copies)
-    many = np.concatenate([np.ones(n_copies, np.int32), variants[unclear].astype(np.int32)])
-    return pa.Table.from_arrays([*[pa.array(v) for v in columns.values()], anchor, pa.array(many)], schema=_FOUND)
+    unclear, variants = _shared(single["anchor"])
+    columns = {k: np.concatenate([copies[k], table[k][later], single[k][unclear]]) for k in ("id", "version", "start", "n")}
+    n_copies = len(columns["n"]) - len(unclear)
+    anchor = pa.array(np.concatenate([np.zeros(n_copies, np.int64), single["anchor"][unclear].view(np.int64)]), mask=np.arange(len(columns["n"])) < n_copies)
+    variants = np.concatenate([np.ones(n_copies, np.int32), variants.astype(np.int32)])
+    return pa.Table.from_arrays([*[pa.array(v) for v in columns.values()], anchor, pa.array(variants)], schema=_FOUND)
 
 
 def _take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of asked pieces of each document."""
     for batch in batches:
         for row in range(len(batch)):
-            text = np.frombuffer(batch.column("text")[row].as_buffer(), np.uint8)
+            text = batch.column("text")[row].as_buffer()
             asked = batch.column("asked")[row].values
             start, n = (asked.field(x).to_numpy() for x in ("start", "n"))
-            pieces = [text[a : a + k + WINDOW - 1].tobytes() for a, k in zip(start.tolist(), n.tolist(), strict=True)]
-            place = [pa.array([batch.column(x)[row].as_py()] * len(n), kind) for x, kind in _PLACE[:2]]
+            pieces = [text[a:b].to_pybytes() for a, b in zip(start.tolist(), (start + n + WINDOW - 1).tolist(), strict=True)]
+            place = [pa.repeat(batch.column(x)[row], len(n)) for x in ("id", "version")]
             yield pa.RecordBatch.from_arrays([*place, asked.field("start"), asked.field("n"), asked.field("anchor"), pa.array(pieces, pa.binary())], schema=_PIECES)
 
 
 def _resolve(pieces: pa.Table) -> pa.Table:
-    """Windows of different pieces that occur earlier, with suffix arrays over the pieces of one anchor or more."""
-    keys = ["anchor", "id", "version", "start"]
-    pieces = pieces.sort_by([(x, "ascending") for x in keys]).combine_chunks()
-    new = np.ones(len(pieces), bool)  # equal rows of a table bring the same piece
-    new[1:] = np.any([np.diff(pieces.column(x).to_numpy()) != 0 for x in keys], axis=0)
-    pieces = pieces.filter(pa.array(new))
-    anchors = pieces.column("anchor").to_numpy()
-    bounds = np.append(np.flatnonzero(np.diff(anchors, prepend=~anchors[:1])), len(anchors))
-    texts = pieces.column("piece").to_pylist()
-    n = pieces.column("n").to_numpy()
-    lots: dict[int, list] = {SPREAD: [], WINDOW: []}
-    size = dict.fromkeys(lots, 0)
-    found = []
-    for group, (lo, hi) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
-        symbols, width = _symbols(texts[lo:hi], n[lo:hi], anchors[lo].astype(np.uint64), 258 + group)
-        lots[width] += zip(range(lo, hi), symbols, strict=True)
-        size[width] += sum(map(len, symbols))
-        if size[width] >= SYMBOLS:
-            found.append(_repeated(lots[width], n, width))
-            lots[width], size[width] = [], 0
-    found += [_repeated(lot, n, width) for width, lot in lots.items() if lot]
-    piece, first, many = (np.concatenate([x[i] for x in found]) if found else np.empty(0, np.int64) for i in range(3))
-    at = pieces.select(["id", "version", "start"]).take(pa.array(piece.astype(np.int64)))
-    start = at.column("start").to_numpy() + first
-    return pa.table({"id": at.column("id"), "version": at.column("version"), "start": pa.array(start.astype(np.int64)), "n": pa.array(many.astype(np.int32))})
-
-
-def _symbols(texts: list[bytes], n: np.ndarray, anchor: np.uint64, mark: int) -> tuple[list[np.ndarray], int]:
-    """Pieces of one anchor as numbers, and how many make up a window.
-
-    Where every piece holds the anchor once, the anchor is one symbol, `mark`.
+    """Windows that occur earlier in others of the given pieces, which hold all with their anchors.
+
+    Longer anchors cut the pieces up once more; what still differs around one goes into a suffix array.
     """
-    data = [np.frombuffer(x, np.uint8) for x in texts]
-    at = np.flatnonzero(_anchor_hashes(np.concatenate(data)) == anchor)
-    starts = np.cumsum([0, *map(len, data)])
-    owner = np.searchsorted(starts, at, "right") - 1
-    inside = at + ANCHOR <= starts[owner + 1]
-    at, owner = at[inside], owner[inside]
-    data = [x.astype(np.int64) + 2 for x in data]
-    if len(owner) != len(data) or (owner != np.arange(len(data))).any():
-        return data, WINDOW
-    return [np.concatenate([x[:a], [mark], x[a + ANCHOR :]]) for x, a in zip(data, (at - starts[:-1]).tolist(), strict=True)], SPREAD
-
-
-def _repeated(lot: list[tuple[int, np.ndarray]], n: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """Piece, first window and number of windows of runs that occur earlier; pieces are numbered in their documents' order."""
-    number = np.array([i for i, _ in lot])
-    text = np.concatenate([[0], *[x for _, symbols in lot for x in (symbols, [0])]]).astype(np.int32)
-    starts = np.cumsum([1, *[len(symbols) + 1 for _, symbols in lot]])[:-1]
+    pieces = pieces.sort_by([(x, "ascending") for x in ("id", "version", "start")]).combine_chunks()
+    places = {x: pieces.column(x).to_numpy() for x in ("id", "version", "start")}
+    texts = [np.frombuffer(x, np.uint8) for x in pieces.column("piece").to_pylist()]
+    starts = np.cumsum([0, *map(len, texts)])
+    data = np.concatenate(texts)
+    table = _pieces(data, starts, LONG_ANCHOR)
+    begin = starts[table["text"]] + table["start"]
+    table |= {"id": places["id"][table["text"]], "version": places["version"][table["text"]]}
+    table["start"] = table["start"] + places["start"][table["text"]]
+    later = _later_copies(table)
+    found = [{k: table[k][later] for k in ("id", "version", "start", "n")}]
+    table = {k: v[~later] for k, v in (table | {"begin": begin}).items()}
+    unclear, _ = _shared(table["anchor"])
+    table = {k: v[unclear] for k, v in table.items()}
+    order = np.lexsort([table[x] for x in ("start", "version", "id", "anchor")])
+    # Equal rows of the table bring the same place twice.
+    again = np.all([np.diff(table[x][order]) == 0 for x in ("anchor", "id", "version", "start")], axis=0)
+    order = order[~np.append(np.zeros(min(len(order), 1), bool), again)]
+    table = {k: v[order] for k, v in table.items()}
+    for lot in _lots(table["anchor"], table["n"] + WINDOW - LONG_ANCHOR + 2):
+        own = {k: v[lot] for k, v in table.items()}
+        piece, first, n = _repeated(_symbols(data, own), own["n"])
+        found.append({"id": own["id"][piece], "version": own["version"][piece], "start": own["start"][piece] + first, "n": n})
+    schema = pa.schema(_PLACE)
+    return pa.Table.from_arrays([pa.array(np.concatenate([x[f.name] for x in found]).astype(f.type.to_pandas_dtype())) for f in schema], schema=schema)
+
+
+def _lots(anchors: np.ndarray, sizes: np.ndarray) -> Iterator[slice]:
+    """Runs of pieces of about SYMBOLS symbols that keep pieces of one anchor together."""
+    heads = np.append(np.flatnonzero(np.diff(anchors, prepend=~anchors[:1])), len(anchors))
+    total = np.append(0, np.cumsum(sizes))
+    lo = 0
+    while lo < len(anchors):
+        at = np.searchsorted(total[heads], total[lo] + SYMBOLS, "right") - 1
+        hi = int(heads[max(at, np.searchsorted(heads, lo, "right"))])
+        yield slice(lo, hi)
+        lo = hi
+
+
+def _symbols(data: np.ndarray, table: dict[str, np.ndarray]) -> list[np.ndarray]:
+    """Pieces as numbers from 1 on, in which an anchor is one symbol of its own."""
+    edges = [table["begin"], table["place"], table["place"] + LONG_ANCHOR, table["begin"] + table["n"] + WINDOW - 1]
+    marks = np.cumsum(np.diff(table["anchor"], prepend=table["anchor"][:1]) != 0) + 257
+    rows = zip(*(x.tolist() for x in (*edges, marks)), strict=True)
+    return [np.concatenate([data[a:b].astype(np.int32) + 1, [mark], data[c:d].astype(np.int32) + 1]) for a, b, c, d, mark in rows]
+
+
+def _repeated(texts: list[np.ndarray], n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Piece, first window and number of windows of runs that occur earlier in the given pieces, which stand in order."""
+    size = WINDOW - LONG_ANCHOR + 1  # symbols in a window
+    text = np.concatenate([[0], *[x for piece in texts for x in (piece, [0])]]).astype(np.int32)
+    starts = np.cumsum([1, *[len(piece) + 1 for piece in texts]])[:-1]
     order = np.array(suffix_array(text))
     piece = np.searchsorted(starts, order, "right") - 1
-    whole = (piece >= 0) & (order - starts[piece] < n[number[piece]])
-    order, piece = order[whole], piece[whole]  # suffixes that begin a whole window
-    windows, same = np.lib.stride_tricks.sliding_window_view(text, width), np.zeros(len(order), bool)
+    order = order[(piece >= 0) & (order - starts[piece] < n[piece])]  # suffixes that begin with a whole window
+    windows, same = np.lib.stride_tricks.sliding_window_view(text, size), np.zeros(len(order), bool)
     for lo in range(1, len(order), 20_000):
-        hi = lo + 20_000
-        same[lo:hi] = (windows[order[lo:hi]] == windows[order[lo - 1 : hi - 1][: len(order[lo:hi])]]).all(axis=1)
+        hi = min(lo + 20_000, len(order))
+        same[lo:hi] = (windows[order[lo:hi]] == windows[order[lo - 1 : hi - 1]]).all(axis=1)
     heads = np.flatnonzero(~same)
-    earliest = np.repeat(np.minimum.reduceat(order, heads), np.diff(np.append(heads, len(order)))) if len(order) else order
+    earliest = np.repeat(np.minimum.reduceat(order, heads), np.diff(np.append(heads, len(order))))
     later = np.sort(order[order != earliest])
     runs = np.flatnonzero(np.diff(later, prepend=-2) != 1)
     piece = np.searchsorted(starts, later[runs], "right") - 1
-    return number[piece], later[runs] - starts[piece], np.diff(np.append(runs, len(later)))
+    return piece, later[runs] - starts[piece], np.diff(np.append(runs, len(later)))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -338,7 +328,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     few = pieces(shared.filter(F.col("variants") <= VARIANTS))
     resolved = few.groupBy(F.pmod(F.shiftright("anchor", 20), F.lit(buckets))).applyInArrow(_resolve, from_arrow_schema(pa.schema(_PLACE)))
     # Of an anchor with more pieces all windows go, but for the first of each text.
-    many = shared.filter(F.col("variants") > VARIANTS)
+    many = shared.filter(F.col("variants") > VARIANTS).dropDuplicates(["id", "version", "start"])
     at = F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("at")
     windows = pieces(many).select("id", "version", "start", "piece", at)
     window = F.substring("piece", F.col("at") + 1, F.lit(WINDOW))

@@ -21,11 +21,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Distinct words whose ids a Python worker remembers (about 200 bytes each).
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 #: New words that are encoded as one text.
 WORDS_IN_ROW = 200
 #: Bytes of text that are encoded at a time, but for a longer single text.
-TEXT_BYTES = 6_000_000
+TEXT_BYTES = 1_000_000
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
@@ -77,7 +77,6 @@ class BatchEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         # Ids of tokens that start with a space, which byte-level vocabularies write as this letter.
         self.has_space = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.has_space[[number for token, number in self.tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True

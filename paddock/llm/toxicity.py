@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.tokens import slices
+
 #: Labelled documents of each class that training takes at most, chosen by a hash of their ids.
 SAMPLE = 1_500
 BUCKETS = 1 << 18
@@ -209,12 +211,12 @@ def score(docs: DataFrame, chain: Chain, least: float = 0.5) -> DataFrame:
 
     Returns doc_id, score (the highest probability of toxic among its words; 0 without words) and spans, the words
     from probability `least` on as start and end in code points, the end exclusive. Missing texts count as empty, and
-    repeated rows are scored each.
+    repeated rows are scored each. An empty table gives no rows.
     """
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def tagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(lo, hi - lo) for whole in batches for lo, hi in slices(whole.column(1))):
             words = words_of(batch.column(1).to_pylist())
             scores, found = np.zeros(len(batch)), [[] for _ in range(len(batch))]
             if len(words.codes):
@@ -223,10 +225,10 @@ def score(docs: DataFrame, chain: Chain, least: float = 0.5) -> DataFrame:
                 scores[filled] = np.maximum.reduceat(chances, words.first[:-1][filled])
                 toxic = np.flatnonzero(chances >= least)
                 own = np.searchsorted(words.first, toxic, "right") - 1
-                points = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
-                places = points[words.spans[toxic]] - points[words.text_starts[own]][:, None]
-                for i, (a, b) in zip(own.tolist(), places.tolist(), strict=True):
-                    found[i].append({"start": a, "end": b})
+                for i in np.unique(own).tolist():
+                    start, end = words.text_starts[i : i + 2]
+                    points = np.append(0, np.cumsum((words.data[start:end] & 0xC0) != 0x80, dtype=np.uint32))
+                    found[i] = [{"start": a, "end": b} for a, b in points[words.spans[toxic[own == i]] - start].tolist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array(found, spans)], names=["doc_id", "score", "spans"])
 
     return docs.select("doc_id", "text").mapInArrow(tagged, "doc_id long, score double, spans array<struct<start:long,end:long>>")

@@ -30,6 +30,18 @@ def test_one_row_of_each_group_stays(spark, documents):
     assert texts_of(kept) == texts_of(documents([(4, prose(1)), (5, prose(2)), (None, prose(3)), (6, prose(4))]))
 
 
+def test_different_texts_under_one_id_all_stay(spark, documents):
+    rows = [(1, prose(1)), (1, prose(2)), (1, "word " * 80), (2, prose(3))]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, corpus_pipeline.keep_good(spark, documents(rows), ""), "")
+    assert texts_of(kept) == texts_of(documents([(1, prose(1)), (1, prose(2)), (2, prose(3))]))
+
+
+@pytest.mark.parametrize("stage", corpus_pipeline.STAGES[:-1], ids=lambda stage: stage[0])
+def test_an_empty_table_stays_empty(spark, documents, stage):
+    left = stage[1](spark, documents([]), "")
+    assert left.columns == documents([]).columns and left.count() == 0
+
+
 def test_secrets_are_removed_whole(spark, documents):
     # The key and the password are made up for this test.
     key = "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\nabcd+/0123\nEFGH==\n-----END RSA PRIVATE KEY-----"

@@ -11,12 +11,11 @@ from paddock.llm.queries import byte_bpe
 
 pytestmark = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
 
-TEXTS = ["", None, " ", "a  b \n c", "one two\nthree  \n four", "x y 　z é ü", "<|endoftext|> it's 12 %%", "end. \"So,\" it's... don't;no (a-b)/c?! é.", ".", "x.\n\ny . z-", "word " * 3000, "same", "same"]
+TEXTS = ["", None, " ", "a  b \n c", "one two\nthree  \n four", "x y 　z é ü", "<|endoftext|> it's 12 %%", "one<|endoftext|>two <|endoftext|>. <|endoftext|>", "end. \"So,\" it's... don't;no (a-b)/c?! é.", ".", "x.\n\ny . z-", "word " * 3000, "same", "same"]
 
 
 def expected(text):
     tokenizer = Tokenizer.from_file(byte_bpe())
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
