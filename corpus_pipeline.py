@@ -4,7 +4,9 @@ Each stage takes (spark, docs, tables_dir) and returns what it keeps with the co
 (doc_id, text, lang, source, n_chars); the last returns the packed pieces. `run` writes each stage's
 result below spark.checkpoint.dir before the next one reads it.
 
-Rows that repeat an id count as one document. Rows without an id are told apart by their contents.
+A document is what its id, text, language and source say together: rows equal in all of these count once,
+while different texts under one id, or without one, are documents of their own. Other columns are kept as they
+are and may have any name. An empty table stays empty through all stages.
 """
 
 from __future__ import annotations
@@ -23,9 +25,8 @@ ID, BLOB, SPANS = "id of the row", "digest of the text", "secret spans"
 
 
 def _row_id() -> Column:
-    """A document's id; without one, a number from 2**62 on by a hash of its contents."""
-    by_contents = F.xxhash64("text", "lang", "source").bitwiseOR(F.lit(2**62)).bitwiseAND(F.lit(2**63 - 1))
-    return F.coalesce("doc_id", by_contents)
+    """A number from 0 on for a document by its id and contents."""
+    return F.xxhash64("doc_id", "text", "lang", "source").bitwiseAND(F.lit(2**63 - 1))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,12 +39,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicates keep the document with the smallest id, and one row of it."""
     groups = simhash.near_duplicates(spark, docs.withColumn("doc_id", _row_id()), shingle=3, distance=2)
-    rows = groups.groupBy(F.col("doc_id").alias(ID)).agg(
-        F.max("component_id").alias("first"), F.count(F.lit(1)).alias("n")
-    )
-    found = rows.select(ID, (F.col("first") != F.col(ID)).alias("is_copy"), "n").filter("is_copy or n > 1")
-    found = stored(spark, found, "repeated-documents")
     keyed = docs.withColumn(ID, _row_id())
+    rows = keyed.groupBy(ID).agg(F.min("doc_id").alias("own"), F.count(F.lit(1)).alias("n"))
+    members = rows.join(groups.select(F.col("doc_id").alias(ID), F.col("component_id").alias("component")).distinct(), ID)
+    members = stored(spark, members, "near-duplicates")
+    first = members.groupBy("component").agg(F.min(F.struct(F.col("own").isNull(), "own", ID))[ID].alias("first"))
+    found = members.join(first, "component").select(ID, (F.col("first") != F.col(ID)).alias("is_copy"), "n").filter("is_copy or n > 1")
+    found = stored(spark, found, "repeated-documents")
     single = keyed.join(found.select(ID), ID, "left_anti")
     several = keyed.join(found.filter("not is_copy").select(ID), ID, "left_semi").dropDuplicates([ID])
     return single.union(several).select(docs.columns)
