@@ -13,8 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import careers, explore, ingest, laps, pits, presentation, quality, seasons
-from paddock.sources import files
+from paddock.plans import careers, explore, ingest, laps, pits, presentation, quality, seasons, tyres
+from paddock.sources import files, versions
 from paddock.session import fresh_folder
 from paddock.sources.tables import raw_table, raw_tables
 
@@ -327,7 +327,7 @@ def stream_live_positions(spark, tables_dir):
 
     out, cp = fresh_folder(spark, "live_positions"), fresh_folder(spark, "checkpoint")
     _run_stream(lambda: streams.live_positions(spark, streams.table_glob(tables_dir, "lap_times"), out, cp))
-    return files.read_parquet(spark, out)
+    return versions.read_version(spark, out)
 
 
 def stream_fastest_lap(spark, tables_dir):
@@ -335,7 +335,7 @@ def stream_fastest_lap(spark, tables_dir):
 
     out, cp = fresh_folder(spark, "fastest_lap"), fresh_folder(spark, "checkpoint")
     _run_stream(lambda: streams.fastest_lap(spark, streams.table_glob(tables_dir, "lap_times"), out, cp))
-    return files.read_parquet(spark, out)
+    return versions.read_version(spark, out)
 
 
 def stream_pit_stop_counts(spark, tables_dir):
@@ -343,7 +343,7 @@ def stream_pit_stop_counts(spark, tables_dir):
 
     out, cp = fresh_folder(spark, "pit_stop_counts"), fresh_folder(spark, "checkpoint")
     _run_stream(lambda: streams.pit_stop_counts(spark, streams.table_glob(tables_dir, "pit_stops"), out, cp))
-    return files.read_parquet(spark, out)
+    return versions.read_version(spark, out)
 
 
 def stream_dedupe_results(spark, tables_dir):
@@ -360,7 +360,7 @@ def stream_driver_standings(spark, tables_dir):
     dims = {n: ingest.shape(n, raw_table(spark, tables_dir, n)) for n in ("races", "circuits", "drivers", "constructors")}
     out, cp = fresh_folder(spark, "driver_standings"), fresh_folder(spark, "checkpoint")
     _run_stream(lambda: streams.driver_standings(spark, streams.table_glob(tables_dir, "results"), dims, out, cp))
-    return files.read_parquet(spark, out)
+    return versions.read_version(spark, out)
 
 
 # --- ratings and learned models ----------------------------------------------
@@ -403,3 +403,19 @@ def pit_stop_position_cost(spark, tables_dir):
 
 def constructor_points_share(spark, tables_dir):
     return seasons.constructor_points_share(*_t(spark, tables_dir, "results", "races"))
+
+
+def safety_car_periods(spark, tables_dir):
+    return laps.safety_car_periods(*_t(spark, tables_dir, "lap_times", "sprint_laps"))
+
+
+def undercut_attempts(spark, tables_dir):
+    return pits.undercut_attempts(*_t(spark, tables_dir, "pit_stops", "lap_times"))
+
+
+def tyre_compound_wear(spark, tables_dir):
+    return tyres.compound_wear(*_t(spark, tables_dir, "tyres", "pit_stops", "lap_times", "results", "races"))
+
+
+def points_reconciliation(spark, tables_dir):
+    return quality.points_reconciliation(*_t(spark, tables_dir, "results", "races", "circuits", "drivers", "constructors"))

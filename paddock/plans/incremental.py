@@ -21,17 +21,18 @@ def merge_by_key(spark: SparkSession, path: str, batch: DataFrame, key: str = "r
     Only partitions touched by the batch are rewritten (dynamic partition
     overwrite). Their new content is checkpointed first, so the overwrite never
     reads the files it replaces. A key may move to another partition; the one it
-    leaves is rewritten too, but must keep a row, as an overwrite cannot empty it."""
+    leaves is rewritten too, and stays without rows if that was its last."""
     stored = files.read_parquet(spark, path, batch.schema).select(*batch.columns)
     incoming = batch.dropDuplicates([key])
     moved_from = stored.join(incoming.select(key), key, "left_semi").select(partition_by)
     touched = incoming.select(partition_by).union(moved_from).distinct().checkpoint(eager=True)
     kept = stored.join(touched, partition_by, "left_semi").join(incoming.select(key), key, "left_anti")
     rewritten = kept.unionByName(incoming).checkpoint(eager=True)
-    emptied = touched.join(rewritten.select(partition_by).distinct(), partition_by, "left_anti").first()
-    if emptied:
-        raise ValueError(f"no row would be left in partition {partition_by}={emptied[0]}; drop it first")
+    emptied = touched.join(rewritten.select(partition_by).distinct(), partition_by, "left_anti")
     files.overwrite_partitions(rewritten, path, partition_by)
+    # An overwrite by partition can't empty one, so each of these few gets a file without rows.
+    for (value,) in emptied.toLocalIterator():
+        files.write_table(rewritten.drop(partition_by).limit(0), f"{path}/{partition_by}={value}")
     return files.read_parquet(spark, path, batch.schema).select(*batch.columns)
 
 

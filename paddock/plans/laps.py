@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import lap_time_ms
+from paddock.operators.frames import exact_median
 
 LAP_KEY = ("race_id", "driver_id", "lap")
 
@@ -245,3 +246,30 @@ def approx_lap_time_quantiles(lap_times: DataFrame, accuracy: int = 10000) -> Da
         F.col("q")[1].cast("double").alias("p90_ms"),
         F.col("q")[2].cast("double").alias("p99_ms"),
     )
+
+
+def safety_car_periods(lap_times: DataFrame, sprint_laps: DataFrame, slowed: float = 1.25) -> DataFrame:
+    """Phases in which the whole field was slowed, in races and sprints.
+
+    A lap number is slowed if the field's median time on it is at least `slowed`
+    times the typical one, the median over all laps but the first. A period is a
+    longest run of such lap numbers; one that nobody has a time for ends it."""
+    columns = ["race_id", "driver_id", "lap", "milliseconds"]
+    timed = [
+        distinct_laps(t.where(F.col("milliseconds").isNotNull())).select(F.lit(session).alias("session"), *columns)
+        for session, t in (("race", lap_times), ("sprint", sprint_laps))
+    ]
+    laps, race = timed[0].unionByName(timed[1]), ["session", "race_id"]
+    typical = exact_median(laps.where(F.col("lap") != 1), race, "milliseconds", "typical")
+    field = exact_median(laps, [*race, "lap"], "milliseconds", "field")
+    slow = field.join(typical, race).where(F.col("field") >= F.lit(slowed) * F.col("typical"))
+    in_order = Window.partitionBy(*race).orderBy("lap")
+    runs = slow.withColumn("run", F.col("lap") - F.row_number().over(in_order))
+    runs = runs.withColumn("period", F.dense_rank().over(Window.partitionBy(*race).orderBy("run")))
+    drivers = laps.join(runs.select(*race, "lap", "period"), [*race, "lap"]).groupBy(*race, "period").agg(
+        F.count_distinct("driver_id").alias("drivers")
+    )
+    return runs.groupBy(*race, "period").agg(
+        F.min("lap").alias("start_lap"), F.max("lap").alias("end_lap"),
+        F.max(F.col("field") / F.col("typical")).alias("slowdown"),
+    ).join(drivers, [*race, "period"]).select(*race, "period", "start_lap", "end_lap", "drivers", "slowdown")

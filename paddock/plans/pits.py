@@ -73,3 +73,33 @@ def pit_stop_position_cost(pit_stops: DataFrame, lap_times: DataFrame) -> DataFr
         )
         .withColumn("places_lost", F.col("position_after") - F.col("position_before"))
     )
+
+
+def undercut_attempts(pit_stops: DataFrame, lap_times: DataFrame, within: int = 5) -> DataFrame:
+    """Stops made up to `within` laps before the car ahead stopped, and whether they won the place.
+
+    The rival is the driver one position ahead on the lap before the stop (the
+    smallest driver_id if several are). `won` compares both positions on the lap
+    after the rival's stop and is NULL if one is missing."""
+    stops = pit_stops.select("race_id", "driver_id", F.col("lap").alias("stop_lap")).distinct()
+    places = one_per_key(lap_times, "race_id", "driver_id", "lap").where(F.col("position").isNotNull()).select(
+        "race_id", "driver_id", "lap", "position"
+    )
+    own = stops.withColumn("lap", F.col("stop_lap") - 1).join(places, ["race_id", "driver_id", "lap"])
+    ahead = places.select("race_id", "lap", (F.col("position") + 1).alias("position"), F.col("driver_id").alias("rival_driver_id"))
+    rivals = own.join(ahead, ["race_id", "lap", "position"]).groupBy("race_id", "driver_id", "stop_lap").agg(
+        F.min("rival_driver_id").alias("rival_driver_id")
+    )
+    # The rival's first stop from the driver's own on; on the same lap it is no attempt.
+    later = stops.select("race_id", F.col("driver_id").alias("rival_driver_id"), F.col("stop_lap").alias("rival_stop_lap"))
+    attempts = rivals.join(later, ["race_id", "rival_driver_id"]).where(
+        F.col("rival_stop_lap").between(F.col("stop_lap"), F.col("stop_lap") + within)
+    ).groupBy("race_id", "driver_id", "stop_lap", "rival_driver_id").agg(F.min("rival_stop_lap").alias("rival_stop_lap"))
+    attempts = attempts.where(F.col("rival_stop_lap") > F.col("stop_lap")).withColumn("lap", F.col("rival_stop_lap") + 1)
+    for driver, place in (("driver_id", "own_place"), ("rival_driver_id", "rival_place")):
+        after = places.select("race_id", F.col("driver_id").alias(driver), "lap", F.col("position").alias(place))
+        attempts = attempts.join(after, ["race_id", driver, "lap"], "left")
+    return attempts.select(
+        "race_id", "driver_id", "stop_lap", "rival_driver_id", "rival_stop_lap",
+        (F.col("own_place") < F.col("rival_place")).alias("won"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import race_day
-from paddock.operators.frames import one_per_key, rank_desc, with_race_year
+from paddock.operators.frames import one_per_key, with_race_year, with_rank
 
 # Default alternative points scale for rescoring: points for positions 1..8.
 RESCORE_SCALE = (10, 8, 6, 5, 4, 3, 2, 1)
@@ -30,7 +30,7 @@ def driver_standings_by_id(results: DataFrame, races: DataFrame) -> DataFrame:
         F.count_if(F.col("position") == 1).alias("wins"),
         F.count_distinct("constructor_id").alias("constructors"),
     )
-    return totals.withColumn("rank", rank_desc(["year"], ["total_points", "wins"]))
+    return with_rank(totals, ["year"], ["total_points", "wins"])
 
 
 def constructor_standings_by_id(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def constructor_standings_by_id(results: DataFrame, races: DataFrame) -> DataFra
         F.count_if(F.col("position") == 1).alias("wins"),
         F.count_distinct("driver_id").alias("drivers"),
     )
-    return totals.withColumn("rank", rank_desc(["year"], ["total_points", "wins"]))
+    return with_rank(totals, ["year"], ["total_points", "wins"])
 
 
 def rescore_standings(results: DataFrame, races: DataFrame,
@@ -54,7 +54,7 @@ def rescore_standings(results: DataFrame, races: DataFrame,
         F.sum(new_points).alias("points"),
         F.count_if(pos == 1).alias("wins"),
     )
-    return totals.withColumn("rank", rank_desc(["year"], ["points", "wins"]))
+    return with_rank(totals, ["year"], ["points", "wins"])
 
 
 def _race_points(results: DataFrame, races: DataFrame) -> DataFrame:

@@ -110,6 +110,24 @@ QUALIFYING = _struct(
     ("q3", T.StringType()),
 )
 
+TYRES = _struct(
+    ("race_id", T.LongType()),
+    ("driver_id", T.LongType()),
+    ("stop", T.IntegerType()),
+    ("compound", T.StringType()),
+)
+
+SPRINT_LAPS = _struct(
+    ("race_id", T.LongType()),
+    ("driver_id", T.LongType()),
+    ("lap", T.IntegerType()),
+    ("time", T.StringType()),
+    ("milliseconds", T.IntegerType()),
+)
+
+# Tables that analyses read as they are; they have no delivery format of their own.
+TRACKSIDE: dict[str, T.StructType] = {"tyres": TYRES, "sprint_laps": SPRINT_LAPS}
+
 # Declared schema per raw table: a StructType, or a DDL string where the source
 # documents one. Both are accepted by every Spark reader.
 RAW: dict[str, T.StructType | str] = {

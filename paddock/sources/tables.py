@@ -12,7 +12,7 @@ RAW_TABLES = tuple(schemas.RAW)
 
 def raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One raw table, read with its declared schema (columns in declared order)."""
-    return spark.read.schema(schemas.RAW[name]).parquet(table_path(tables_dir, name))
+    return spark.read.schema((schemas.RAW | schemas.TRACKSIDE)[name]).parquet(table_path(tables_dir, name))
 
 
 def raw_tables(spark: SparkSession, tables_dir: str, names=RAW_TABLES) -> dict[str, DataFrame]:

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paddock.plans import presentation
-from paddock.sources import schemas
-from paddock.sources.files import CSV_TEXT, write_table
+from paddock.session import checkpoint_root
+from paddock.sources import schemas, versions
+from paddock.sources.files import CSV_TEXT
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -65,9 +66,11 @@ def _append_parquet(path: str) -> Callable:
     return lambda writer: writer.format("parquet").start(path)
 
 
-def _republish(path: str, finish: Callable[[DataFrame], DataFrame] | None = None) -> Callable:
+def _republish(path: str, finish: Callable[[DataFrame], DataFrame]) -> Callable:
+    """Publish the whole current table as a new version after each micro-batch, so readers
+    (`versions.read_version`) always find a complete one."""
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        write_table(finish(batch) if finish else batch, path)
+        versions.publish(finish(batch), path)
 
     return lambda writer: writer.foreachBatch(publish).start()
 
@@ -169,6 +172,7 @@ def driver_standings(spark: SparkSession, source: str, dimensions: dict[str, Dat
     republishes the table."""
     from paddock.plans import ingest
 
+    checkpoint_root(spark)
     results = ingest.shape("results", read_stream(spark, "results", source, fmt, max_files_per_trigger))
     rows = presentation.race_results(
         results, dimensions["races"], dimensions["circuits"], dimensions["drivers"], dimensions["constructors"]
@@ -176,6 +180,6 @@ def driver_standings(spark: SparkSession, source: str, dimensions: dict[str, Dat
     keys = presentation.DRIVER_KEYS
     totals = presentation.standings_totals(rows, keys)
     return _start(
-        totals, checkpoint, _republish(published, lambda b: presentation.rank_standings(b, keys)),
+        totals, checkpoint, _republish(published, lambda b: presentation.rank_standings(b.checkpoint(), keys)),
         "complete", available_now, None,
     )

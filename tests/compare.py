@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-RAW = ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying")
+RAW = ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying", "tyres", "sprint_laps")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -18,6 +18,14 @@ def test_merge_by_key_updates_inserts_and_is_idempotent(spark):
     assert twice == once
 
 
+def test_merge_by_key_empties_a_partition_whose_last_row_moves(spark):
+    path = tempfile.mkdtemp(prefix="merge-") + "/t"
+    files.write_partitioned(spark.createDataFrame([(1, 10, 0.0), (2, 20, 0.0)], SCHEMA), path, "race_id")
+    for _ in range(2):
+        table = incremental.merge_by_key(spark, path, spark.createDataFrame([(1, 20, 5.0)], SCHEMA))
+        assert sorted(map(tuple, table.collect())) == [(1, 20, 5.0), (2, 20, 0.0)]
+
+
 def test_append_new_races_adds_whole_races_once(spark):
     path = tempfile.mkdtemp(prefix="append-") + "/t"
     laps = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 1), (3, 1)], "race_id bigint, lap int")

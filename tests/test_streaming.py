@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from paddock.plans import ingest, presentation
-from paddock.sources import schemas
+from paddock.sources import schemas, versions
 from paddock.sources.tables import raw_table
 from paddock.streaming import jobs as streams
 
@@ -46,7 +46,7 @@ def test_live_positions_ignore_late_and_repeated_laps(spark):
     _drain(streams.live_positions(spark, src, out, cp))
     _arrive(spark, src, [(1, 1, 2, 2, "1:35.000", 95000), (1, 2, 1, 1, "1:39.000", 99000)], schemas.LAP_TIMES)
     _drain(streams.live_positions(spark, src, out, cp))
-    got = {(r["race_id"], r["driver_id"]): tuple(r)[2:] for r in spark.read.parquet(out).collect()}
+    got = {(r["race_id"], r["driver_id"]): tuple(r)[2:] for r in versions.read_version(spark, out).collect()}
     assert got == {(1, 1): (3, 1, 2, 195000), (1, 2): (1, 1, 1, 99000)}
 
 
@@ -70,5 +70,5 @@ def test_streamed_standings_equal_batch_standings(spark, data_root):
         ingest.shape("results", raw_table(spark, tables, "results")), dims["races"], dims["circuits"],
         dims["drivers"], dims["constructors"]))
     cols = batch.columns
-    assert rows([r.asDict() for r in spark.read.parquet(f"{root}/out").collect()], cols) == \
+    assert rows([r.asDict() for r in versions.read_version(spark, f"{root}/out").collect()], cols) == \
         rows([r.asDict() for r in batch.collect()], cols)
