@@ -1,7 +1,7 @@
 """Phrases whose words go together more often than chance, per language.
 
 Each task counts the phrases of its texts in a shallow trie of word numbers: a phrase belongs to the container, a hash
-table, of its first word, or of its first two once that container has burst. When the trie is full, its largest
+table, of its first word and those numbered near it; once that has burst, of its first word and the second's near ones. When the trie is full, its largest
 containers are spilled whole, as sorted runs of phrases; runs are dealt out by their first two words and merged there.
 """
 
@@ -21,8 +21,10 @@ from paddock.llm.frames import stored
 
 #: Words in a phrase at most; word numbers fill the three parts of a 63-bit key.
 LONGEST, BITS = 3, 21
+#: Word numbers that share a container differ in so many last bits at most.
+NEAR = 7
 #: Entries of a container before it bursts, and of a trie before it spills down to half (about 80 bytes each).
-BURST, FULL = 10_000, 1_500_000
+BURST, FULL = 20_000, 1_000_000
 #: Bytes of text that are cut into words at a time.
 TEXT_BYTES = 1_000_000
 #: What ends a piece of text, and how it is written between the words.
@@ -40,7 +42,7 @@ class PhraseTrie:
         self.number.default_factory = self.number.__len__
         self.number[END]  # 0: no word
         self.containers: dict[int, Counter] = defaultdict(Counter)
-        self.burst = np.zeros(1 << BITS, bool)
+        self.burst = np.zeros(1 << (BITS - NEAR), bool)
         self.last = np.zeros(LONGEST - 1, np.int64)
         self.size = 0
 
@@ -58,23 +60,23 @@ class PhraseTrie:
                 whole &= word > 0
             keys.append(key[whole])
         keys = np.sort(np.concatenate(keys))
-        first = keys >> (2 * BITS)
-        held_by = (keys >> BITS) * self.burst[first] + (first << BITS) * ~self.burst[first]
-        edges = np.append(np.flatnonzero(np.diff(held_by, prepend=-1)), len(keys)).tolist()
+        first = keys >> (2 * BITS + NEAR)
+        held_by = np.where(self.burst[first], ~(keys >> (BITS + NEAR)), first)  # below 0: by two words
+        edges = np.append(np.flatnonzero(np.diff(held_by, prepend=held_by[:1] + 1)), len(keys)).tolist()
         keys, held_by = keys.tolist(), held_by.tolist()
         for lo, hi in zip(edges[:-1], edges[1:], strict=True):
             container = self.containers[held_by[lo]]
             before = len(container)
             container.update(keys[lo:hi])
             self.size += len(container) - before
-            if len(container) > BURST and not held_by[lo] & ((1 << BITS) - 1) and not self.burst[held_by[lo] >> BITS]:
+            if len(container) > BURST and held_by[lo] >= 0:
                 self._burst(held_by[lo])
 
-    def _burst(self, prefix: int) -> None:
-        """Deal a container's phrases out to containers of their first two words."""
-        self.burst[prefix >> BITS] = True
-        for key, n in self.containers.pop(prefix).items():
-            self.containers[key >> BITS][key] = n
+    def _burst(self, first: int) -> None:
+        """Deal a container's phrases out to containers by their first two words."""
+        self.burst[first] = True
+        for key, n in self.containers.pop(first).items():
+            self.containers[~(key >> (BITS + NEAR))][key] = n
 
     def full(self) -> bool:
         return self.size > FULL or len(self.number) > (1 << BITS) - TEXT_BYTES
@@ -128,11 +130,13 @@ def _count(buckets: int):
                 none = pa.array(parts[k][some] == 0)
                 phrase = pc.if_else(none, phrase, pc.binary_join_element_wise(phrase, texts[k], b" "))
             lengths = pc.binary_length(phrase).to_numpy().astype(np.int32)
-            data, ends = b"".join(phrase.to_pylist()), np.cumsum(lengths)
+            ends = np.cumsum(lengths)
+            first = np.frombuffer(phrase.buffers()[1], np.int32)[phrase.offset]
+            data = phrase.buffers()[2][int(first) :]
             edges = np.append(np.flatnonzero(np.diff(bucket[some], prepend=-1)), len(some)).tolist()
             rows = [
                 {
-                    "lang": lang, "bucket": int(bucket[some[a]]), "phrases": data[ends[a] - lengths[a] : ends[b - 1]],
+                    "lang": lang, "bucket": int(bucket[some[a]]), "phrases": data[int(ends[a] - lengths[a]) : int(ends[b - 1])].to_pybytes(),
                     "lengths": lengths[a:b].tobytes(), "counts": counts[some[a:b]].tobytes(),
                 }
                 for a, b in zip(edges[:-1], edges[1:], strict=True)

@@ -62,12 +62,12 @@ def encoder(path: str) -> BatchEncoder:
     return BatchEncoder(path)
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def slices(texts: pa.Array, size: int = TEXT_BYTES) -> Iterator[tuple[int, int]]:
     """First and last (exclusive) place of runs of texts that are encoded together."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     lo = 0
     while lo < len(ends):
-        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + TEXT_BYTES, "right")))
+        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + size, "right")))
         yield lo, hi
         lo = hi
 

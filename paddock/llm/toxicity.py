@@ -26,6 +26,8 @@ from paddock.llm.tokens import slices
 #: Labelled documents of each class that training takes at most, chosen by a hash of their ids.
 SAMPLE = 1_500
 BUCKETS = 1 << 18
+#: Bytes of text that are scored at a time, but for a longer single text.
+TEXT_BYTES = 4_000_000
 #: Words in a training sequence.
 SEQUENCE = 64
 STEPS = 60
@@ -216,7 +218,7 @@ def score(docs: DataFrame, chain: Chain, least: float = 0.5) -> DataFrame:
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def tagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(lo, hi - lo) for whole in batches for lo, hi in slices(whole.column(1))):
+        for batch in (whole.slice(lo, hi - lo) for whole in batches for lo, hi in slices(whole.column(1), TEXT_BYTES)):
             words = words_of(batch.column(1).to_pylist())
             scores, found = np.zeros(len(batch)), [[] for _ in range(len(batch))]
             if len(words.codes):
