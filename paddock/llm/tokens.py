@@ -10,6 +10,7 @@ those of encoding the whole text.
 from __future__ import annotations
 
 import gc
+import os
 import string
 from collections.abc import Iterator
 from functools import cache
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Distinct words whose ids a Python worker remembers (about 200 bytes each).
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 #: New words that are encoded as one text.
 WORDS_IN_ROW = 200
 #: Bytes of text that are encoded at a time, but for a longer single text.
@@ -76,6 +77,7 @@ class BatchEncoder:
     """Encodes lists of texts with a tokenizer file."""
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; threads only take memory
         self.tokenizer = Tokenizer.from_file(path)
         # Ids of tokens that start with a space, which byte-level vocabularies write as this letter.
         self.has_space = np.zeros(self.tokenizer.get_vocab_size(), bool)
