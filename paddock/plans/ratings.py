@@ -51,10 +51,13 @@ def driver_beat_rank(results: DataFrame, damping: float = 0.85, tolerance: float
     two successive iterations is below `tolerance`.
 
     Iterations run in blocks; each block ends with a reliable checkpoint that
-    cuts the lineage, so a lost executor costs at most one block."""
+    cuts the lineage, so a lost executor costs at most one block. Without classified
+    results there are no rows."""
     placed = one_per_key(results.where(F.col("position").isNotNull()), "result_id")
     nodes = placed.select(F.col("driver_id").alias("node")).distinct().checkpoint()
     n = nodes.count()
+    if not n:
+        return nodes.select(F.col("node").alias("driver_id"), F.lit(0.0).alias("score"))
     weights = beaten_by(results)
     out = weights.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     edges = weights.join(out, "src").select(

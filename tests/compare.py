@@ -22,9 +22,7 @@ def _cell(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return "NaN" if math.isnan(v) else round(v, 6)
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         return pd.Timestamp(v).tz_localize(None).isoformat() if pd.Timestamp(v).tzinfo else pd.Timestamp(v).isoformat()
     if isinstance(v, dt.date):
