@@ -44,25 +44,35 @@ _FOUND = pa.schema([*_PLACE, ("anchor", pa.int64()), ("variants", pa.int32())])
 _PIECES = pa.schema([*_PLACE, ("anchor", pa.int64()), ("piece", pa.binary())])
 
 
+_RANDOM = np.random.default_rng(1)
+#: A random number for each byte, and odd ones for the doublings of a hash's length.
+_OF_BYTE = _RANDOM.integers(0, 2**64, 256, np.uint64)
+_OF_LEVEL = _RANDOM.integers(0, 2**63, 9, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def _mixed(h: np.ndarray, follows: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + follows
     return h ^ (h >> np.uint64(29))
 
 
 def _hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the `size` bytes from each place on."""
-    h, n = _mixed(data.astype(np.uint64) + np.uint64(1), np.uint64(0)), 1
+    """A hash of the `size` bytes from each place on: random numbers for the bytes, each times one for its place, added up."""
+    h, n, level = _OF_BYTE[data], 1, 0
     while n < size:
         step = min(n, size - n)
-        h, n = _mixed(h[:-step], h[step:]), n + step
-    return h * np.uint64(0x9E3779B97F4A7C15)
+        longer = h[:-step] * _OF_LEVEL[level]
+        longer += h[step:]
+        h, n, level = longer, n + step, level + 1
+    h ^= h >> np.uint64(32)
+    h *= _OF_LEVEL[level]
+    return h
 
 
-def _pieces(data: np.ndarray, starts: np.ndarray, size: int) -> dict[str, np.ndarray]:
+def _pieces(data: np.ndarray, starts: np.ndarray, size: int, locate: bool = False) -> dict[str, np.ndarray]:
     """All pieces of texts in a row, for anchors of `size` bytes; starts has one more entry than texts.
 
-    Gives each piece's text, first window in it, number of windows, anchor and where that lies in `data`, and a hash of
-    the piece. No two windows of a piece are equal, since each has its anchor in another place.
+    Gives each piece's text, first window in it, number of windows, anchor and a hash of the piece; with `locate` also
+    `place`, where the anchor lies in `data`. No two windows of a piece are equal, since each has its anchor in another place.
     """
     h, n = _hashes(data, size), 1
     least, spread = h, WINDOW - size + 1  # anchors that could be the least of a window, and windows that can share it
@@ -82,10 +92,12 @@ def _pieces(data: np.ndarray, starts: np.ndarray, size: int) -> dict[str, np.nda
     piece = _mixed(h[first], (end - first).astype(np.uint64))
     for at in (np.minimum(first + size, last), np.minimum(first + 2 * size, last), last):
         piece = _mixed(piece, h[at])
-    place = end - 1
-    while (other := h[place] != least[first]).any():
-        place = place + other
-    return {"text": text, "start": first - starts[text], "n": end - first, "anchor": least[first], "place": place, "piece": piece}
+    found = {"text": text, "start": first - starts[text], "n": end - first, "anchor": least[first], "piece": piece}
+    if locate:
+        found["place"] = end - 1
+        while (other := h[found["place"]] != found["anchor"]).any():
+            found["place"] = found["place"] + other
+    return found
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -213,7 +225,7 @@ def _resolve(pieces: pa.Table) -> pa.Table:
     texts = [np.frombuffer(x, np.uint8) for x in pieces.column("piece").to_pylist()]
     starts = np.cumsum([0, *map(len, texts)])
     data = np.concatenate(texts)
-    table = _pieces(data, starts, LONG_ANCHOR)
+    table = _pieces(data, starts, LONG_ANCHOR, locate=True)
     begin = starts[table["text"]] + table["start"]
     table |= {"id": places["id"][table["text"]], "version": places["version"][table["text"]]}
     table["start"] = table["start"] + places["start"][table["text"]]
