@@ -32,9 +32,14 @@ NO_TEXT = ""
 
 _NEVER_TEXT = {"script", "style", "noscript", "template", "head", "title", "iframe", "object", "svg", "math"}
 _AROUND = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea"}
-_AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav\w*|breadcrumbs?|header|footer|cookies?|consent|notices?|"
-    r"popup|modal|comments?|disqus|replies|share|sharing|social|related|newsletter|subscribe|login|search)(?:$|[\s_-])", re.I,
+#: Words in class names that tell boilerplate; those that do so only where no other word says more; and words that say nothing.
+_TELLING = re.compile(
+    r"ads?|advert\w*|sponsor\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|cookies?|popup|modal|comments?|disqus|newsletter|subscribe|login"
+)
+_HINTING = re.compile(r"promo\w*|banner|header|consent|notices?|replies|reply|share|sharing|social|related|search")
+_SAYING_NOTHING = re.compile(
+    r"\d+|alt|area|bar|block|body|bottom|box|buttons?|container|content|depth|even|icons?|inner|items?|left|links?|list|odd|outer|page|"
+    r"right|section|site|slot|thread|top|unit|widget|wrap|wrapper"
 )
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
@@ -62,6 +67,14 @@ _ENDED_BY = {
 }
 
 
+def _names_boilerplate(names: str, is_article: bool) -> bool:
+    """Whether an element's names tell that it isn't part of the main text, such as `comment` or `share-buttons`, not `share-price`."""
+    words = re.split(r"[\s_-]+", names.lower().strip())
+    telling = any(_TELLING.fullmatch(word) for word in words)
+    known = [word for word in words if _TELLING.fullmatch(word) or _HINTING.fullmatch(word)]
+    return (telling and not is_article) or (bool(known) and all(word in known or _SAYING_NOTHING.fullmatch(word) for word in words))
+
+
 class _Blocks(HTMLParser):
     """Collects a page's blocks as (kind, text). Elements end where HTML lets their end tags be left out."""
 
@@ -118,9 +131,11 @@ class _Blocks(HTMLParser):
         mark = UNKNOWN
         if tag in _NEVER_TEXT:
             mark = NO_TEXT
+        elif tag not in ("html", "body") and names.strip() and _names_boilerplate(names, tag in ("article", "main")):
+            mark = BOILERPLATE
         elif tag in ("article", "main"):
             mark = CONTENT
-        elif (tag in _AROUND and not (tag == "header" and self.n_open[CONTENT])) or (tag not in ("html", "body") and _AROUND_NAMES.search(names)):
+        elif tag in _AROUND and not (tag == "header" and self.n_open[CONTENT]):
             mark = BOILERPLATE
         if mark != UNKNOWN:
             self._end_block()

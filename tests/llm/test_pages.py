@@ -105,3 +105,18 @@ def test_repeated_text_goes_where_markup_does_not_tell(spark):
     found = {r.page_id: r.text for r in web_text.main_text(spark, spark.createDataFrame(pages, SCHEMA)).collect()}
     assert found == {i: " ".join(f"w{i}x{k}" for k in range(9)) for i in range(5)} | {9: "", None: "x"}
     assert web_text.main_text(spark, spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize(("names", "stays"), [
+    ("share-price", True), ("social policy", True), ("share-buttons", False), ("ad", False), ("ad premium", False), ("comment odd", False), ("", True),
+])
+def test_names_tell_what_surrounds_an_article(names, stays):
+    blocks = web_text.page_blocks(f'<article class="post comments-open"><p>Main.</p><div class="{names}">Part.</div></article>')
+    assert [text for kind, text in blocks if kind == web_text.CONTENT] == ["Main.", "Part."][: 1 + stays]
+
+
+@pytest.mark.parametrize("names", ["comment", "advert", "comment even thread-even depth-1"])
+def test_articles_of_readers_and_advertisers_go(names):
+    other = f'<article class="{names}">Other.</article>'
+    for html in (f"<article>Main.{other}</article>", f"<article>Main.</article>{other}"):
+        assert [text for kind, text in web_text.page_blocks(html) if kind == web_text.CONTENT] == ["Main."]
