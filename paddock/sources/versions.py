@@ -20,16 +20,21 @@ from paddock.sources import files
 HISTORY = "step long, version int, folder string"
 
 
-def history(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
-    """All lines (step, version, folder) in order: one small row for each publication or restoration."""
+def lines(spark: SparkSession, path: str, schema: str) -> list[tuple]:
+    """All rows of a small table that grows by one line at a time, in order; none if nothing was written yet."""
     try:
-        return sorted(tuple(row) for row in files.read_parquet(spark, f"{path}/history", HISTORY).collect())
+        return sorted(tuple(row) for row in files.read_parquet(spark, path, schema).collect())
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return []
 
 
+def history(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
+    """All lines (step, version, folder) in order: one small row for each publication or restoration."""
+    return lines(spark, f"{path}/history", HISTORY)
+
+
 def _make_current(spark: SparkSession, path: str, step: int, version: int, folder: str) -> None:
     files.append_table(spark.createDataFrame([(step, version, folder)], HISTORY).coalesce(1), f"{path}/history")
 
@@ -41,26 +46,25 @@ def publish(df: DataFrame, path: str, partition_by: str | None = None) -> int:
         files.write_partitioned(df, f"{path}/{folder}", partition_by)
     else:
         files.write_table(df, f"{path}/{folder}")
-    lines = history(spark, path)
-    version = max((line[1] for line in lines), default=0) + 1
-    _make_current(spark, path, len(lines) + 1, version, folder)
+    past = history(spark, path)
+    version = max((line[1] for line in past), default=0) + 1
+    _make_current(spark, path, len(past) + 1, version, folder)
     return version
 
 
 def restore(spark: SparkSession, path: str, version: int) -> None:
     """Make an earlier version current again; nothing changes if it already is."""
-    lines = history(spark, path)
-    folders = {line[1]: line[2] for line in lines}
+    past = history(spark, path)
+    folders = {line[1]: line[2] for line in past}
     if version not in folders:
         raise ValueError(f"{path} has no version {version}")
-    if lines[-1][1] != version:
-        _make_current(spark, path, len(lines) + 1, version, folders[version])
+    if past[-1][1] != version:
+        _make_current(spark, path, len(past) + 1, version, folders[version])
 
 
 def read_version(spark: SparkSession, path: str, version: int | None = None, schema: T.StructType | str | None = None) -> DataFrame:
     """The rows of one version; without a number, of the current one."""
-    lines = history(spark, path)
-    found = [folder for _, number, folder in lines if version in (None, number)]
+    found = [folder for _, number, folder in history(spark, path) if version in (None, number)]
     if not found:
         raise ValueError(f"{path} has no version {version or 'yet'}")
     return files.read_parquet(spark, f"{path}/{found[-1]}", schema)
