@@ -1,14 +1,15 @@
 """Phrases whose words go together more often than chance, per language.
 
-Each task counts the phrases of its texts in a shallow trie of word numbers: a phrase belongs to the container, a hash
-table, of its first word and those numbered near it; once that has burst, of its first word and the second's near ones. When the trie is full, its largest
-containers are spilled whole, as sorted runs of phrases; runs are dealt out by their first two words and merged there.
+Each task counts the phrases of its texts in a shallow trie of word numbers. A phrase belongs to the container, a hash
+table, whose prefix its word numbers begin with; a container that grows too large bursts into some with longer prefixes.
+When the trie is full, its largest containers are spilled whole, as sorted runs of phrases; runs are dealt out by their
+first two words and merged there.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +22,10 @@ from paddock.llm.frames import stored
 
 #: Words in a phrase at most; word numbers fill the three parts of a 63-bit key.
 LONGEST, BITS = 3, 21
-#: Word numbers that share a container differ in so many last bits at most.
-NEAR = 7
-#: Entries of a container before it bursts, and of a trie before it spills down to half (about 80 bytes each).
-BURST, FULL = 20_000, 1_000_000
+#: Bits of a word number that one level of the trie tells apart.
+DIGIT = 3
+#: Entries of a container before it bursts, and of a trie before it spills down to half (up to 64 bytes each).
+BURST, FULL = 100_000, 1_500_000
 #: Bytes of text that are cut into words at a time.
 TEXT_BYTES = 1_000_000
 #: What ends a piece of text, and how it is written between the words.
@@ -34,21 +35,55 @@ _ENDS_AS_ONE = bytes.maketrans(ENDS, END * len(ENDS))
 _RUN = pa.schema([("lang", pa.string()), ("bucket", pa.int32()), ("phrases", pa.binary()), ("lengths", pa.binary()), ("counts", pa.binary())])
 
 
+class Container:
+    """A hash table of phrases and their counts, held in two arrays; a number is searched from its hash upwards."""
+
+    def __init__(self) -> None:
+        self.size = 0
+        self._clear(10)
+
+    def _clear(self, bits: int) -> None:
+        self.shift = np.uint64(64 - bits)
+        self.keys, self.counts = np.zeros(1 << bits, np.int64), np.zeros(1 << bits, np.int64)
+
+    def items(self) -> tuple[np.ndarray, np.ndarray]:
+        used = self.keys > 0
+        return self.keys[used], self.counts[used]
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Add to the counts of different phrases."""
+        if 2 * (self.size + len(keys)) > len(self.keys):  # half of the places stay free
+            held = self.items()
+            self._clear((4 * (self.size + len(keys))).bit_length() - 1)
+            self.size = 0
+            self.add(*held)
+        at = ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+        while len(keys):
+            free = self.keys[at] == 0
+            self.keys[at[free]] = keys[free]  # of those that want one place, one gets it
+            found = self.keys[at] == keys
+            self.counts[at[found]] += counts[found]
+            self.size += int(np.count_nonzero(free & found))
+            keys, counts, at = keys[~found], counts[~found], (at[~found] + 1) % len(self.keys)
+
+
 class PhraseTrie:
-    """Counts of the phrases of a stream of words, in containers by their first words."""
+    """Counts of the phrases of a stream of words, in containers by the digits that their word numbers begin with."""
 
     def __init__(self) -> None:
         self.number: dict[bytes, int] = defaultdict()
         self.number.default_factory = self.number.__len__
         self.number[END]  # 0: no word
-        self.containers: dict[int, Counter] = defaultdict(Counter)
-        self.burst = np.zeros(1 << (BITS - NEAR), bool)
+        self.containers: dict[int, Container] = defaultdict(Container)
+        self.width = {0: LONGEST * BITS}  # of each prefix: the bits that follow it
         self.last = np.zeros(LONGEST - 1, np.int64)
         self.size = 0
 
-    def add(self, words: list[bytes]) -> None:
+    def add(self, words: pa.Array) -> None:
         """Count the phrases that end in these words, which follow those of the call before."""
-        new = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        words = words.dictionary_encode()
+        numbers = np.fromiter(map(self.number.__getitem__, words.dictionary.to_pylist()), np.int64, len(words.dictionary))
+        new = numbers[words.indices.to_numpy()]
         line = np.concatenate([self.last, new])
         self.last = line[len(new) :]
         keys = []
@@ -59,43 +94,54 @@ class PhraseTrie:
                 key |= word << (BITS * (LONGEST - 1 - k))
                 whole &= word > 0
             keys.append(key[whole])
-        keys = np.sort(np.concatenate(keys))
-        first = keys >> (2 * BITS + NEAR)
-        held_by = np.where(self.burst[first], ~(keys >> (BITS + NEAR)), first)  # below 0: by two words
-        edges = np.append(np.flatnonzero(np.diff(held_by, prepend=held_by[:1] + 1)), len(keys)).tolist()
-        keys, held_by = keys.tolist(), held_by.tolist()
-        for lo, hi in zip(edges[:-1], edges[1:], strict=True):
-            container = self.containers[held_by[lo]]
-            before = len(container)
-            container.update(keys[lo:hi])
-            self.size += len(container) - before
-            if len(container) > BURST and held_by[lo] >= 0:
-                self._burst(held_by[lo])
-
-    def _burst(self, first: int) -> None:
-        """Deal a container's phrases out to containers by their first two words."""
-        self.burst[first] = True
-        for key, n in self.containers.pop(first).items():
-            self.containers[~(key >> (BITS + NEAR))][key] = n
+        keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+        self._deal(sorted(self.width), keys, counts)
+
+    def _deal(self, prefixes: list[int], keys: np.ndarray, counts: np.ndarray) -> None:
+        """Add phrases, in order, to the containers of these prefixes."""
+        edges = [*np.searchsorted(keys, prefixes).tolist(), len(keys)]
+        for prefix, lo, hi in zip(prefixes, edges[:-1], edges[1:], strict=True):
+            if lo < hi:
+                container = self.containers[prefix]
+                self.size -= container.size
+                container.add(keys[lo:hi], counts[lo:hi])
+                self.size += container.size
+                if container.size > BURST:
+                    self._burst(prefix)
+
+    def _burst(self, prefix: int) -> None:
+        """Deal a container's phrases out to containers whose prefix is longer by a digit."""
+        width = self.width.pop(prefix) - DIGIT
+        longer = [prefix + (digit << width) for digit in range(1 << DIGIT)]
+        self.width.update(dict.fromkeys(longer, width))
+        keys, counts = self.containers.pop(prefix).items()
+        self.size -= len(keys)
+        order = np.argsort(keys)
+        self._deal(longer, keys[order], counts[order])
 
     def full(self) -> bool:
         return self.size > FULL or len(self.number) > (1 << BITS) - TEXT_BYTES
 
     def spill(self, down_to: int) -> tuple[np.ndarray, np.ndarray]:
         """Take the largest containers out until so many entries are left: their keys in order, and counts."""
-        taken = []
-        for prefix in sorted(self.containers, key=lambda x: -len(self.containers[x])):
+        taken = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for prefix in sorted(self.containers, key=lambda x: -self.containers[x].size):
             if self.size <= down_to:
                 break
-            taken.append(self.containers.pop(prefix))
-            self.size -= len(taken[-1])
-        n = sum(map(len, taken))
-        keys = np.fromiter((key for x in taken for key in x), np.int64, n)
-        counts = np.fromiter((count for x in taken for count in x.values()), np.int64, n)
+            taken.append(self.containers.pop(prefix).items())
+            self.size -= len(taken[-1][0])
+        keys, counts = map(np.concatenate, zip(*taken, strict=True))
         order = np.argsort(keys)
         return keys[order], counts[order]
 
 
+def _words(data: bytes) -> pa.Array:
+    """The words of a text and its ENDs, in order."""
+    text = pa.array([data.replace(END, b" . ")], pa.binary()).view(pa.string())
+    words = pc.ascii_split_whitespace(text).flatten().view(pa.binary())
+    return words.filter(pc.greater(pc.binary_length(words), 0))
+
+
 def _stream(texts: pa.Array) -> Iterator[bytes]:
     """The texts in lower case and in a row, an END after each, cut between words."""
     waiting = []
@@ -148,7 +194,7 @@ def _count(buckets: int):
         for batch in batches:
             for lang in batch.column("lang").unique().to_pylist():
                 for data in _stream(batch.filter(pc.equal(batch.column("lang"), lang)).column("text")):
-                    tries[lang].add(data.replace(END, b" . ").split())
+                    tries[lang].add(_words(data))
                     if sum(trie.size for trie in tries.values()) > FULL or tries[lang].full():
                         largest = max(tries, key=lambda x: tries[x].size)
                         yield from runs(largest, tries[largest], tries[largest].size // 2)
@@ -169,7 +215,7 @@ def _merge(least: int):
             offsets = np.append(0, np.cumsum(np.frombuffer(run["lengths"], np.int32))).astype(np.int32)
             arrays.append(pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(run["phrases"])]))
         counts = np.frombuffer(b"".join(runs.column("counts").to_pylist()), np.int64)
-        total = pa.table({"phrase": pa.chunked_array(arrays), "n": counts}).group_by("phrase").aggregate([("n", "sum")])
+        total = pa.table({"phrase": pa.chunked_array(arrays), "n": counts}).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
         n_words = pc.add(pc.count_substring(total.column("phrase"), " "), 1)
         n_all = pc.sum(total.filter(pc.equal(n_words, 1)).column("n_sum")).as_py() or 0
         often = pc.greater_equal(total.column("n_sum"), least)
