@@ -273,6 +273,10 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 10, covered:
         F.sequence(F.lit(1), F.col("n_words") - size + 1), lambda first: part(first, size)))))
     longer = phrases.filter("n_words > 2").select("lang", inner.alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     kept = scored.join(longer, ["lang", "phrase"], "left").filter(F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * covered))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top).join(n_all, "lang")
+    # What is among a language's first is also among the first of its share, so no task ranks all phrases of a language.
+    order = [F.desc("cut.score"), F.desc("a"), F.asc("phrase")]
+    ranked = kept.withColumn("share", F.pmod(F.hash("phrase"), F.lit(64)))
+    for keys in (["lang", "share"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).filter(F.col("rank") <= top)
+    ranked = ranked.join(n_all, "lang")
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

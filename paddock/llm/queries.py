@@ -57,15 +57,18 @@ def _n_ids():
 def fingerprint_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents and of edited ones, and how alike these and neighbouring documents are.
 
-    A document's edited text has its last half replaced by the start of the next document's text.
+    A document's edited text has its last half replaced by the start of the next document's text, the last one's by the
+    first's. Missing texts count as empty. Documents without an id come first; those that share one follow each other
+    in any order. No documents give no rows.
     """
     docs = _read(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("range", key_range(spark, docs, "doc_id")).withColumn("guest", F.lit(False))
     # The first document of each range is also a guest at the end of the range before it: few rows, one for each range.
-    firsts = [tuple(row) for row in docs.groupBy("range").agg(F.min("doc_id")).orderBy("range").collect()]
+    firsts = [tuple(row) for row in docs.groupBy("range").agg(F.min(F.struct("doc_id"))["doc_id"]).orderBy("range").collect()]
     hosts = [(first, own) for (own, _), (_, first) in zip(firsts, firsts[1:] + firsts[:1], strict=True)]
-    guests = spark.createDataFrame(hosts, "doc_id long, range int")
-    guests = docs.filter(F.col("doc_id").isin([first for first, _ in hosts])).select("doc_id", "text").dropDuplicates(["doc_id"]).join(guests, "doc_id")
+    guests = spark.createDataFrame(hosts, "first long, range int")
+    firsts = docs.select("doc_id", "text").join(guests.select("first"), F.col("doc_id").eqNullSafe(F.col("first")), "left_semi").dropDuplicates(["doc_id"])
+    guests = firsts.join(guests, F.col("doc_id").eqNullSafe(F.col("first"))).drop("first")
     in_order = Window.partitionBy("range").orderBy("guest", "doc_id")
     rows = docs.unionByName(guests.withColumn("guest", F.lit(True))).withColumn("next", F.lead("text").over(in_order))
     half = F.floor(F.length("text") / 2).cast("int")
