@@ -14,19 +14,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import lap_time_ms
-from paddock.operators.frames import exact_median
 
 LAP_KEY = ("race_id", "driver_id", "lap")
 
 
-def distinct_laps(lap_times: DataFrame) -> DataFrame:
+def lap_partitions(lap_times: DataFrame) -> int:
+    """Partitions for a shuffle of the given stored laps: 24 for each split of their files.
+
+    Laps take so few bytes in a file and in a shuffle that partitions sized by
+    bytes hold millions of them, and a task that sorts them needs gigabytes.
+    There are never fewer than in other shuffles; a join would else move the
+    laps again, to match the side with more."""
+    usual = int(lap_times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, 24 * lap_times.rdd.getNumPartitions())
+
+
+def distinct_laps(lap_times: DataFrame, *spread_by: str) -> DataFrame:
     """One row per (race_id, driver_id, lap).
 
-    Rows are hash-partitioned by (race_id, driver_id) before the copies are
-    dropped. That one shuffle also satisfies every later per-driver window or
-    aggregate, which would otherwise shuffle the lap table a second time, and
-    it spreads the endurance race over its many drivers."""
-    return lap_times.repartition("race_id", "driver_id").dropDuplicates(list(LAP_KEY))
+    Rows are hash-partitioned by (race_id, driver_id), or the given part of the
+    key, before the copies are dropped. That one shuffle also satisfies every
+    later window or aggregate over these columns, which would otherwise shuffle
+    the lap table a second time, and it spreads the endurance race over its many
+    drivers."""
+    return lap_times.repartition(lap_partitions(lap_times), *(spread_by or ("race_id", "driver_id"))).dropDuplicates(list(LAP_KEY))
 
 
 def cumulative_laps(lap_times: DataFrame) -> DataFrame:
@@ -112,12 +123,17 @@ def lap_position_changes(lap_times: DataFrame) -> DataFrame:
 
 def clean_laps(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Distinct timed laps that are not lap 1, not a lap on which the driver
-    stopped and not the lap after a stop."""
-    stop_laps = pit_stops.select("race_id", "driver_id", "lap")
-    affected = stop_laps.unionByName(stop_laps.withColumn("lap", F.col("lap") + 1)).distinct()
+    stopped and not the lap after a stop.
+
+    A driver's few stops meet the laps as one list, so the laps stay where the
+    removal of copies has put them."""
+    stops = pit_stops.groupBy("race_id", "driver_id").agg(F.collect_set("lap").alias("stops"))
+    stopped = F.array_contains("stops", F.col("lap")) | F.array_contains("stops", F.col("lap") - 1)
     return (
         distinct_laps(lap_times.where(F.col("milliseconds").isNotNull() & (F.col("lap") != 1)))
-        .join(affected, list(LAP_KEY), "left_anti")
+        .join(stops.hint("shuffle_hash"), ["race_id", "driver_id"], "left")
+        .where(~F.coalesce(stopped, F.lit(False)))
+        .drop("stops")
     )
 
 
@@ -185,47 +201,29 @@ def stint_lengths(pit_stops: DataFrame, results: DataFrame) -> DataFrame:
     """Stints between pit stops for every (race, driver) with a stop and a
     result: boundaries are the distinct stop laps below the final lap."""
     final = results.groupBy("race_id", "driver_id").agg(F.max("laps").alias("final_lap"))
-    pairs = pit_stops.select("race_id", "driver_id").distinct().join(final, ["race_id", "driver_id"]).where(
-        F.col("final_lap") > 0
-    )
-    bounds = (
-        pit_stops.select("race_id", "driver_id", "lap").distinct()
-        .join(pairs, ["race_id", "driver_id"])
-        .where(F.col("lap") < F.col("final_lap"))
-    )
-    w = Window.partitionBy("race_id", "driver_id").orderBy("lap")
-    inner = bounds.select(
-        "race_id", "driver_id",
-        F.row_number().over(w).alias("stint"),
-        F.coalesce(F.lag("lap").over(w) + 1, F.lit(1)).alias("start_lap"),
-        F.col("lap").alias("end_lap"),
-    )
-    last_bound = bounds.groupBy("race_id", "driver_id").agg(
-        F.max("lap").alias("last_bound"), F.count(F.lit(1)).alias("n_bounds")
-    )
-    last = pairs.join(last_bound, ["race_id", "driver_id"], "left").select(
-        "race_id", "driver_id",
-        (F.coalesce("n_bounds", F.lit(0)) + 1).cast("int").alias("stint"),
-        F.coalesce(F.col("last_bound") + 1, F.lit(1)).alias("start_lap"),
-        F.col("final_lap").alias("end_lap"),
-    )
-    return inner.unionByName(last).withColumn("laps", F.col("end_lap") - F.col("start_lap") + 1)
+    stops = pit_stops.groupBy("race_id", "driver_id").agg(F.sort_array(F.collect_set("lap")).alias("stops"))
+    pairs = stops.join(final.hint("merge"), ["race_id", "driver_id"]).where(F.col("final_lap") > 0)
+    ends = F.concat(F.filter("stops", lambda lap: lap < F.col("final_lap")), F.array("final_lap"))
+    return pairs.withColumn("ends", ends).select("race_id", "driver_id", "ends", F.posexplode("ends").alias("before", "end_lap")).select(
+        "race_id", "driver_id", (F.col("before") + 1).alias("stint"),
+        F.when(F.col("before") == 0, 1).otherwise(F.expr("ends[before - 1]") + 1).alias("start_lap"), "end_lap",
+    ).withColumn("laps", F.col("end_lap") - F.col("start_lap") + 1)
 
 
-def stint_degradation(lap_times: DataFrame, pit_stops: DataFrame, results: DataFrame,
-                      min_laps: int = 3) -> DataFrame:
-    """Least-squares slope of clean lap time against lap number per stint.
+def stint_wear(lap_times: DataFrame, pit_stops: DataFrame, results: DataFrame, min_laps: int = 3) -> DataFrame:
+    """Least-squares slope of clean lap time against lap number per stint, with
+    the stint's first lap.
 
     Laps meet stints through an equi-join on (race_id, driver_id) filtered to
     the stint's lap range; a driver's race has only a handful of stints."""
-    stints = stint_lengths(pit_stops, results)
+    stints = stint_lengths(pit_stops, results).drop("laps")
     laps = clean_laps(lap_times, pit_stops).select("race_id", "driver_id", "lap", "milliseconds")
-    joined = laps.join(stints, ["race_id", "driver_id"]).where(
+    joined = laps.join(stints.hint("shuffle_hash"), ["race_id", "driver_id"]).where(
         F.col("lap").between(F.col("start_lap"), F.col("end_lap"))
     )
     y, x = F.col("milliseconds").cast("double"), F.col("lap").cast("double")
     return (
-        joined.groupBy("race_id", "driver_id", "stint")
+        joined.groupBy("race_id", "driver_id", "stint", "start_lap")
         .agg(
             F.count(F.lit(1)).alias("laps_used"),
             F.regr_slope(y, x).alias("slope_ms_per_lap"),
@@ -235,6 +233,12 @@ def stint_degradation(lap_times: DataFrame, pit_stops: DataFrame, results: DataF
     )
 
 
+def stint_degradation(lap_times: DataFrame, pit_stops: DataFrame, results: DataFrame,
+                      min_laps: int = 3) -> DataFrame:
+    """Least-squares slope of clean lap time against lap number per stint."""
+    return stint_wear(lap_times, pit_stops, results, min_laps).drop("start_lap")
+
+
 def approx_lap_time_quantiles(lap_times: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile lap time per race from a mergeable
     quantile sketch; rank error at most 1/`accuracy` of the race's laps."""
@@ -254,22 +258,27 @@ def safety_car_periods(lap_times: DataFrame, sprint_laps: DataFrame, slowed: flo
     A lap number is slowed if the field's median time on it is at least `slowed`
     times the typical one, the median over all laps but the first. A period is a
     longest run of such lap numbers; one that nobody has a time for ends it."""
-    columns = ["race_id", "driver_id", "lap", "milliseconds"]
-    timed = [
-        distinct_laps(t.where(F.col("milliseconds").isNotNull())).select(F.lit(session).alias("session"), *columns)
-        for session, t in (("race", lap_times), ("sprint", sprint_laps))
+    periods = [
+        _slow_periods(laps, slowed).select(F.lit(session).alias("session"), "*")
+        for session, laps in (("race", lap_times), ("sprint", sprint_laps))
     ]
-    laps, race = timed[0].unionByName(timed[1]), ["session", "race_id"]
-    typical = exact_median(laps.where(F.col("lap") != 1), race, "milliseconds", "typical")
-    field = exact_median(laps, [*race, "lap"], "milliseconds", "field")
-    slow = field.join(typical, race).where(F.col("field") >= F.lit(slowed) * F.col("typical"))
-    in_order = Window.partitionBy(*race).orderBy("lap")
+    return periods[0].unionByName(periods[1])
+
+
+def _slow_periods(lap_times: DataFrame, slowed: float) -> DataFrame:
+    """The slowed phases of each race. The laps are shuffled once, by race and lap
+    number, for the medians and for the drivers."""
+    laps = distinct_laps(lap_times.where(F.col("milliseconds").isNotNull()), "race_id", "lap").select(*LAP_KEY, "milliseconds")
+    typical = laps.groupBy("race_id").agg(F.median(F.when(F.col("lap") != 1, F.col("milliseconds"))).alias("typical"))
+    field = laps.groupBy("race_id", "lap").agg(F.median("milliseconds").alias("field"))
+    slow = field.join(typical, "race_id").where(F.col("field") >= F.lit(slowed) * F.col("typical"))
+    in_order = Window.partitionBy("race_id").orderBy("lap")
     runs = slow.withColumn("run", F.col("lap") - F.row_number().over(in_order))
-    runs = runs.withColumn("period", F.dense_rank().over(Window.partitionBy(*race).orderBy("run")))
-    drivers = laps.join(runs.select(*race, "lap", "period"), [*race, "lap"]).groupBy(*race, "period").agg(
-        F.count_distinct("driver_id").alias("drivers")
+    runs = runs.withColumn("period", F.dense_rank().over(Window.partitionBy("race_id").orderBy("run")))
+    drivers = laps.join(runs.select("race_id", "lap", "period"), ["race_id", "lap"]).groupBy("race_id", "period").agg(
+        F.count_distinct(F.when(F.col("milliseconds").isNotNull(), F.col("driver_id"))).alias("drivers")
     )
-    return runs.groupBy(*race, "period").agg(
+    return runs.groupBy("race_id", "period").agg(
         F.min("lap").alias("start_lap"), F.max("lap").alias("end_lap"),
         F.max(F.col("field") / F.col("typical")).alias("slowdown"),
-    ).join(drivers, [*race, "period"]).select(*race, "period", "start_lap", "end_lap", "drivers", "slowdown")
+    ).join(drivers, ["race_id", "period"]).select("race_id", "period", "start_lap", "end_lap", "drivers", "slowdown")
