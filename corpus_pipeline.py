@@ -21,7 +21,7 @@ from paddock.session import fresh_folder, table_path
 
 
 #: Names of columns that stages add for a while, chosen so that no table has them.
-ID, BLOB, SPANS = "id of the row", "digest of the text", "secret spans"
+ID, BLOB, SPANS, DOCUMENT = "id of the row", "digest of the text", "secret spans", "whole document"
 
 
 def _row_id() -> Column:
@@ -31,9 +31,7 @@ def _row_id() -> Column:
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    judged = quality.judge(spark, docs.withColumn("doc_id", _row_id()))
-    rejected = stored(spark, judged.filter(~F.col("kept")).select(F.col("doc_id").alias(ID)), "rejected-documents")
-    return docs.withColumn(ID, _row_id()).join(rejected, ID, "left_anti").select(docs.columns)
+    return quality.judge(spark, docs.withColumn(DOCUMENT, F.struct("*")), DOCUMENT).filter("kept").select(f"{DOCUMENT}.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,13 +50,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark."""
+    """Replace secrets in the texts by a mark. Only texts with secrets are moved to meet their spans."""
     found = secrets.scan(spark, docs, fresh_folder(spark, "secret-ledger")).filter(F.size("spans") > 0)
     found = found.select(F.col("blob").alias(BLOB), F.col("spans").alias(SPANS)).dropDuplicates([BLOB])
-    joined = docs.withColumn(BLOB, F.sha2(F.col("text").cast("binary"), 256)).join(stored(spark, found, "secret-spans"), BLOB, "left")
-    text = F.when(F.col(SPANS).isNotNull(), secrets.redacted(F.col("text"), F.col(SPANS))).otherwise(F.col("text"))
-    clean = joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-    return clean.select(docs.columns)
+    found = stored(spark, found, "secret-spans")
+    affected = stored(spark, found.select(F.xxhash64(BLOB).alias(ID)), "texts-with-secrets")
+    keyed = docs.withColumn(BLOB, F.sha2(F.col("text").cast("binary"), 256)).withColumn(ID, F.xxhash64(BLOB))
+    untouched = keyed.join(affected, ID, "left_anti").select(docs.columns)
+    spanned = keyed.join(affected, ID, "left_semi").join(found, BLOB, "left")
+    clean = untouched.union(spanned.withColumn("text", secrets.redacted(F.col("text"), F.col(SPANS))).select(docs.columns))
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

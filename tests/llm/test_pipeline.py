@@ -24,6 +24,29 @@ def test_rejected_documents_go_with_and_without_an_id(spark, documents):
     assert kept.columns == documents([]).columns
 
 
+def unmoved_texts(spark, stage, docs, threshold):
+    """The stage's joins that leave texts where they are, when tables above `threshold` bytes aren't copied to every task."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, threshold)
+    try:
+        plan = stage(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, usual)
+    return plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")
+
+
+def test_many_rejected_documents_dont_move_the_good_ones(spark, documents):
+    docs = documents([(i, prose(i)) for i in range(20)] + [(i, f"too short {i}") for i in range(20, 3000)])
+    assert unmoved_texts(spark, corpus_pipeline.keep_good, docs, 12000) == (1, 0)
+
+
+def test_many_secrets_move_only_texts_that_have_some(spark, documents):
+    # The tokens are made up for this test.
+    docs = documents([(i, " ".join(f"token: {i:05}{j:05}" for j in range(40))) for i in range(300)] + [(i, prose(i)) for i in range(300, 320)])
+    assert unmoved_texts(spark, corpus_pipeline.remove_secrets, docs, 12000) == (2, 1)
+
+
 def test_one_row_of_each_group_stays(spark, documents):
     rows = [(4, prose(1)), (4, prose(1)), (7, prose(1)), (5, prose(2)), (None, prose(3)), (None, prose(3)), (6, prose(4)), (6, prose(4))]
     kept = corpus_pipeline.keep_one_of_each_group(spark, documents(rows), "")
