@@ -151,14 +151,15 @@ def lap_time_outliers(lap_times: DataFrame, factor: float = 1.5) -> DataFrame:
     from the median but not from the check).
 
     Repeats are removed before the medians are taken, and afterwards only from
-    the few slow laps, so the lap table is shuffled once."""
+    the few slow laps. The medians, one row a race, go to the laps, so the lap
+    table is shuffled once and the endurance race is never sorted in one task."""
     medians = (
         distinct_laps(lap_times.where((F.col("lap") != 1) & F.col("milliseconds").isNotNull()))
         .groupBy("race_id")
         .agg(F.median("milliseconds").alias("race_median_ms"))
     )
     return (
-        lap_times.join(medians, "race_id")
+        lap_times.join(F.broadcast(medians), "race_id")
         .where(F.col("milliseconds") > factor * F.col("race_median_ms"))
         .dropDuplicates(list(LAP_KEY))
         .select(

@@ -30,6 +30,12 @@ def test_pace_moves_laps_once(tables):
     assert sum("Exchange" in line for line in lap_side) == 1
 
 
+def test_slow_laps_are_found_where_they_are(tables):
+    slow = laps.lap_time_outliers(tables[0], factor=1.0001)
+    assert "SortMergeJoin" not in plan(slow)
+    assert {r.driver_id for r in slow.collect()} == {2, 3}
+
+
 def test_stints_are_not_copied_to_every_executor(tables):
     wear = laps.stint_degradation(*tables)
     assert "Broadcast" not in plan(wear)
