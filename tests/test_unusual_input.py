@@ -1,7 +1,10 @@
 """Jobs on rows that real deliveries hold now and then: no finishers, undated races, a handful of rows."""
 
+import pytest
+
+from paddock import jobs
 from paddock.plans import explore, models, ratings
-from paddock.sources import schemas
+from paddock.sources import files, schemas
 
 
 def result(result_id, race_id, driver_id, position):
@@ -29,3 +32,18 @@ def test_preview_takes_unchanged_rows(spark):
         rows = explore.preview(table, n).collect()
         assert len({r.id for r in rows}) == expected and all(r.name == str(r.id) for r in rows)
     assert explore.preview(table.limit(0)).columns == table.columns
+
+
+@pytest.fixture
+def folders_read(spark, tmp_path, monkeypatch):
+    """A snapshot with results of three races, and the list of paths from which stored tables are read."""
+    rows = [result(i, i % 3, 9, 1) for i in range(9)]
+    spark.createDataFrame(rows, schemas.RESULTS).write.parquet(f"{tmp_path}/results.parquet")
+    read, paths = files.read_parquet, []
+    monkeypatch.setattr(files, "read_parquet", lambda spark, path, *schema: paths.append(path) or read(spark, path, *schema))
+    return str(tmp_path), paths
+
+
+def test_a_preview_lists_the_stored_races_once(spark, folders_read):
+    assert jobs.preview_results(spark, folders_read[0]).count() == 5
+    assert [path.rsplit("/", 1)[1] for path in folders_read[1]] == ["results"]
