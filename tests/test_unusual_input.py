@@ -47,3 +47,8 @@ def folders_read(spark, tmp_path, monkeypatch):
 def test_a_preview_lists_the_stored_races_once(spark, folders_read):
     assert jobs.preview_results(spark, folders_read[0]).count() == 5
     assert [path.rsplit("/", 1)[1] for path in folders_read[1]] == ["results"]
+
+
+def test_reading_one_race_lists_no_other(spark, folders_read):
+    assert jobs.read_results_partition(spark, folders_read[0], race_id=2).count() == 3
+    assert [path.rsplit("/", 1)[1] for path in folders_read[1]] == ["race_id=2"]
