@@ -268,18 +268,20 @@ def safety_car_periods(lap_times: DataFrame, sprint_laps: DataFrame, slowed: flo
 
 def _slow_periods(lap_times: DataFrame, slowed: float) -> DataFrame:
     """The slowed phases of each race. The laps are shuffled once, by race and lap
-    number, for the medians and for the drivers."""
-    laps = distinct_laps(lap_times.where(F.col("milliseconds").isNotNull()), "race_id", "lap").select(*LAP_KEY, "milliseconds")
+    number, for both medians and for the drivers: each of these reads the same
+    columns and rows, so that Spark can use the shuffled laps again."""
+    timed = F.col("milliseconds").isNotNull()
+    known = F.col("race_id").isNotNull() & F.col("lap").isNotNull()
+    laps = distinct_laps(lap_times.where(timed & known), "race_id", "lap").select(*LAP_KEY, "milliseconds")
     typical = laps.groupBy("race_id").agg(F.median(F.when(F.col("lap") != 1, F.col("milliseconds"))).alias("typical"))
     field = laps.groupBy("race_id", "lap").agg(F.median("milliseconds").alias("field"))
     slow = field.join(typical, "race_id").where(F.col("field") >= F.lit(slowed) * F.col("typical"))
     in_order = Window.partitionBy("race_id").orderBy("lap")
     runs = slow.withColumn("run", F.col("lap") - F.row_number().over(in_order))
-    runs = runs.withColumn("period", F.dense_rank().over(Window.partitionBy("race_id").orderBy("run")))
-    drivers = laps.join(runs.select("race_id", "lap", "period"), ["race_id", "lap"]).groupBy("race_id", "period").agg(
-        F.count_distinct(F.when(F.col("milliseconds").isNotNull(), F.col("driver_id"))).alias("drivers")
+    runs = runs.withColumn("period", F.dense_rank().over(Window.partitionBy("race_id").orderBy("run"))).select(
+        "race_id", "lap", "period", (F.col("field") / F.col("typical")).alias("slowdown")
     )
-    return runs.groupBy("race_id", "period").agg(
+    return laps.join(runs, ["race_id", "lap"]).groupBy("race_id", "period").agg(
         F.min("lap").alias("start_lap"), F.max("lap").alias("end_lap"),
-        F.max(F.col("field") / F.col("typical")).alias("slowdown"),
-    ).join(drivers, ["race_id", "period"]).select("race_id", "period", "start_lap", "end_lap", "drivers", "slowdown")
+        F.count_distinct(F.when(timed, F.col("driver_id"))).alias("drivers"), F.max("slowdown").alias("slowdown"),
+    )

@@ -1,6 +1,7 @@
 """Lap jobs move the large lap table as little as possible, in partitions that fit a task."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.plans import laps, models
 
@@ -36,6 +37,16 @@ def test_slow_laps_are_found_where_they_are(tables):
     assert {r.driver_id for r in slow.collect()} == {2, 3}
 
 
+def test_slowed_phases_shuffle_laps_once(spark, tables):
+    slowed = tables[0].withColumn("milliseconds", F.when(F.col("lap").between(5, 6), 150000).otherwise(F.col("milliseconds")))
+    periods = laps.safety_car_periods(slowed, slowed.limit(0))
+    assert [(r.period, r.start_lap, r.end_lap, r.drivers) for r in periods.collect()] == [(1, 5, 6, 3)]
+    races = laps.safety_car_periods(slowed, slowed).where("session = 'race'")
+    races.collect()
+    moved = [line for line in plan(races).split("Initial Plan")[0].splitlines() if "REPARTITION_BY_NUM" in line]
+    assert sum("ReusedExchange" not in line for line in moved) == 1
+
+
 def test_stints_are_not_copied_to_every_executor(tables):
     wear = laps.stint_degradation(*tables)
     assert "Broadcast" not in plan(wear)
