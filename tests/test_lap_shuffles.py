@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.plans import laps, models
+from paddock.plans import explore, laps, models
 
 
 @pytest.fixture
@@ -47,6 +47,21 @@ def test_slowed_phases_shuffle_laps_once(spark, tables):
     assert sum("ReusedExchange" not in line for line in moved) == 1
 
 
+def test_only_rows_that_may_differ_are_shuffled_to_be_compared(tables):
+    source = tables[0].withColumn("position", F.when(F.col("lap") > 3, F.col("position")))
+    same = explore.equal_rows(source, source)
+    assert tuple(same.collect()[0]) == (36, 36)
+    moved = [line for line in plan(same).split("Initial Plan")[0].splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("milliseconds" in line for line in moved)
+    # On lap 9 the time is another, on lap 2 position and milliseconds have changed places.
+    swapped = {"position": F.when(F.col("lap") == 2, F.col("milliseconds")).otherwise(F.col("position")),
+               "milliseconds": F.when(F.col("lap") != 2, F.col("milliseconds")),
+               "time": F.when(F.col("lap") == 9, "1:31.000").otherwise(F.col("time"))}
+    read = source.withColumns(swapped)
+    assert tuple(explore.equal_rows(read.union(read.where("lap = 5")), source).first()) == (39, 30)
+    assert tuple(explore.equal_rows(source.limit(0), source.limit(0)).first()) == (0, 0)
+
+
 def test_stints_are_not_copied_to_every_executor(tables):
     wear = laps.stint_degradation(*tables)
     assert "Broadcast" not in plan(wear)
