@@ -62,6 +62,18 @@ def test_partitioned_write_replaces_stale_partitions_and_reads_one(spark):
     assert one.columns == ["v"] and [r["v"] for r in one.collect()] == [10]
 
 
+def test_many_race_folders_are_written_by_all_cores(spark):
+    root = tempfile.mkdtemp(prefix="races-")
+    rows = spark.range(120).selectExpr("id as result_id", "id % 60 as race_id")
+    results = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                            for f in schemas.RESULTS.fields])
+    path = ingest.write("results", ingest.shape("results", results), root)
+    written = {d: [n for n in os.listdir(f"{path}/{d}") if n.startswith("part-")] for d in os.listdir(path) if "=" in d}
+    assert len(written) == 60 and all(len(names) == 1 for names in written.values())
+    assert len({names[0].split("-")[1] for names in written.values()}) >= 8
+    assert files.read_parquet(spark, path).count() == 120
+
+
 def test_dynamic_overwrite_keeps_other_partitions(spark):
     root = tempfile.mkdtemp(prefix="dyn-") + "/t"
     files.write_partitioned(spark.createDataFrame([(1, 10), (2, 20)], "y int, v int"), root, "y")
