@@ -100,22 +100,28 @@ def dedupe_results(spark: SparkSession, source: str, sink: str, checkpoint: str,
 def live_positions(spark: SparkSession, source: str, published: str, checkpoint: str, fmt: str = "parquet",
                    max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Running order per race: each driver's highest lap seen, the position
-    recorded on it, distinct timed laps and elapsed time. Repeated laps are
-    dropped first, so repeats and late rows never change a value."""
+    recorded on it, distinct timed laps and elapsed time. The state is one row for
+    each driver in a race with the laps seen so far, so repeats and late rows never
+    change a value, and it has far fewer keys than there are laps."""
     _prefer_rocksdb(spark)
-    laps = read_stream(spark, "lap_times", source, fmt, max_files_per_trigger).dropDuplicates(
-        ["race_id", "driver_id", "lap"]
-    )
-    agg = laps.groupBy("race_id", "driver_id").agg(
-        F.max(F.struct("lap", "position")).alias("last"),
-        F.count("milliseconds").alias("laps_with_time"),
-        F.sum(F.col("milliseconds").cast("bigint")).alias("elapsed_ms"),
+    agg = read_stream(spark, "lap_times", source, fmt, max_files_per_trigger).groupBy("race_id", "driver_id").agg(
+        F.collect_set(F.struct("lap", "position", "milliseconds")).alias("laps")
     )
 
     def finish(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            "race_id", "driver_id", F.col("last.lap").alias("last_lap"), F.col("last.position").alias("position"),
-            "laps_with_time", "elapsed_ms",
+        first_copy = F.filter("laps", lambda x, i: (i == 0) | ~x.lap.eqNullSafe(F.get("laps", i - 1).lap))
+        last = F.element_at("laps", -1)
+        timed = F.filter("laps", lambda x: x.milliseconds.isNotNull())
+        total = F.aggregate("timed", F.lit(0).cast("bigint"), lambda ms, x: ms + x.milliseconds)
+        return (
+            batch.withColumn("laps", F.array_sort("laps"))
+            .withColumn("laps", first_copy)
+            .withColumn("timed", timed)
+            .select(
+                "race_id", "driver_id", last.lap.alias("last_lap"), last.position.alias("position"),
+                F.size("timed").cast("bigint").alias("laps_with_time"),
+                F.when(F.size("timed") > 0, total).alias("elapsed_ms"),
+            )
         )
 
     return _start(agg, checkpoint, _republish(published, finish), "complete", available_now, None)

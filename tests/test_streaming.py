@@ -50,6 +50,17 @@ def test_live_positions_ignore_late_and_repeated_laps(spark):
     assert got == {(1, 1): (3, 1, 2, 195000), (1, 2): (1, 1, 1, 99000)}
 
 
+def test_live_positions_keep_one_state_row_for_each_driver(spark):
+    root = tempfile.mkdtemp(prefix="stream-live-")
+    laps = [(1, driver, lap, 1, "1:40.000", None if driver == 3 else 100000) for driver in (1, 2, 3) for lap in range(1, 11)]
+    _arrive(spark, f"{root}/src", laps + laps[:5], schemas.LAP_TIMES)
+    query = streams.live_positions(spark, f"{root}/src", f"{root}/out", f"{root}/cp")
+    _drain(query)
+    assert [s["numRowsTotal"] for s in query.lastProgress["stateOperators"]] == [3]
+    got = sorted(tuple(r)[1:] for r in versions.read_version(spark, f"{root}/out").collect())
+    assert got == [(1, 10, 1, 10, 1000000), (2, 10, 1, 10, 1000000), (3, 10, 1, 0, None)]
+
+
 def test_dedupe_passes_each_result_once_across_restarts(spark):
     root = tempfile.mkdtemp(prefix="stream-dedupe-")
     src, sink, cp = f"{root}/src", f"{root}/sink", f"{root}/cp"
